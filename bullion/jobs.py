@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bullion.plans import instruments as inst
 from bullion.plans.marts import GoldModels
+from bullion.sources.bars import merge_bar_history
+from bullion.sources.series import current_series
 from bullion.sources.tables import Feeds
 
 
@@ -104,3 +107,96 @@ def mining_vs_price(spark: SparkSession, root: str) -> DataFrame:
 def kpi_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard headline numbers."""
     return _models(spark, root).kpi_snapshot
+
+
+# Every instrument and every series at once.
+
+def _all_bars(spark: SparkSession, root: str) -> DataFrame:
+    return merge_bar_history(Feeds(spark, root).bars)
+
+
+def _all_series(spark: SparkSession, root: str) -> DataFrame:
+    return current_series(Feeds(spark, root).series)
+
+
+def bar_history_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Every bar fetch merged into one current history per instrument."""
+    return _all_bars(spark, root)
+
+
+def monthly_bars_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean close, volume and bar count of every instrument."""
+    return inst.monthly_bars_by_source(_all_bars(spark, root))
+
+
+def yearly_bars_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly mean close, volume and bar count of every instrument."""
+    return inst.yearly_bars_by_source(_all_bars(spark, root))
+
+
+def instrument_rate_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling correlation of every instrument with the real rate."""
+    models = _models(spark, root)
+    return inst.instrument_rate_correlation(_all_bars(spark, root), models.stg_real_rates)
+
+
+def gold_cross_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling correlation of every other instrument with gold."""
+    models = _models(spark, root)
+    return inst.gold_cross_correlation(_all_bars(spark, root), models.stg_prices)
+
+
+def price_rate_correlation_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling correlation of gold with every area's monthly real rate."""
+    feeds = Feeds(spark, root)
+    return inst.price_rate_correlation_by_area(
+        _all_series(spark, root), feeds.manifest, _models(spark, root).stg_prices
+    )
+
+
+def reserves_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Official gold reserves of every area in tonnes."""
+    return inst.reserves_by_area(_all_series(spark, root), Feeds(spark, root).manifest)
+
+
+def gold_price_in_currencies(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly gold price in every currency with a monthly rate series."""
+    feeds = Feeds(spark, root)
+    return inst.gold_price_in_currencies(
+        _all_series(spark, root), feeds.manifest, _models(spark, root).stg_prices
+    )
+
+
+def latest_values_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Latest usable close of every instrument."""
+    return inst.latest_values_by_source(_all_bars(spark, root))
+
+
+def latest_change_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Latest close and percent change of every instrument."""
+    return inst.latest_change_by_source(_all_bars(spark, root))
+
+
+def latest_values_by_series(spark: SparkSession, root: str) -> DataFrame:
+    """Latest usable value of every series."""
+    return inst.latest_values_by_series(_all_series(spark, root))
+
+
+def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Bar days whose close changed between fetches."""
+    return inst.bar_revisions(Feeds(spark, root).bars)
+
+
+def macro_series_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Series periods whose value changed between fetches."""
+    return inst.macro_series_revisions(Feeds(spark, root).series)
+
+
+def bar_quality_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Data checks on every instrument's current bars."""
+    return inst.bar_quality_by_source(_all_bars(spark, root))
+
+
+def series_quality_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Data checks on every series snapshot."""
+    return inst.series_quality_by_source(_all_series(spark, root))

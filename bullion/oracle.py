@@ -8,8 +8,10 @@ plans with a second engine.
 
 from __future__ import annotations
 
-from bullion.plans import marts_sql
+from bullion.plans import instruments_sql, marts_sql
 
 
 def all_sql() -> dict[str, str]:
-    return dict(marts_sql.STATEMENTS)
+    out = dict(marts_sql.STATEMENTS)
+    out.update(instruments_sql.STATEMENTS)
+    return out
