@@ -9,8 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bullion.operators import resample as resample_ops
+from bullion.plans import audit, checks
+from bullion.plans import dashboard as dash
 from bullion.plans import instruments as inst
-from bullion.plans.marts import GoldModels
+from bullion.plans.marts import VALUATION_INPUTS, GoldModels
+from bullion.sources import bars as bars_src
+from bullion.sources import series as series_src
 from bullion.sources.bars import merge_bar_history
 from bullion.sources.series import current_series
 from bullion.sources.tables import Feeds
@@ -200,3 +205,122 @@ def bar_quality_by_source(spark: SparkSession, root: str) -> DataFrame:
 def series_quality_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Data checks on every series snapshot."""
     return inst.series_quality_by_source(_all_series(spark, root))
+
+
+# Dashboard reads.
+
+def kpi_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Headline numbers as display text."""
+    return dash.kpi_labels(_models(spark, root).kpi_snapshot)
+
+
+def dashboard_range(spark: SparkSession, root: str, start: str = "2020-01-15", end: str = "2024-06-30") -> DataFrame:
+    """Monthly summary rows for a date range, both ends inclusive."""
+    return dash.date_range(_models(spark, root).market_summary, "month", start, end)
+
+
+def since_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Fund sums since 2005 and the dollar index since 1971 as chart series."""
+    return dash.since_filter(_models(spark, root).market_drivers)
+
+
+def date_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """First and last gold price dates."""
+    return dash.date_bounds(_models(spark, root).stg_prices)
+
+
+def ordered_series(spark: SparkSession, root: str) -> DataFrame:
+    """Market drivers newest month first."""
+    return dash.newest_first(_models(spark, root).market_drivers, "market_month")
+
+
+def period_spine(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct months of the gold price data."""
+    return resample_ops.period_spine(_models(spark, root).stg_prices, "price_date", "month")
+
+
+def valid_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Summary months carrying every valuation input."""
+    return dash.valid_rows(_models(spark, root).market_summary, VALUATION_INPUTS)
+
+
+# Data checks.
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts for the not-null rules."""
+    return checks.check_not_null(_models(spark, root).table)
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicated values for the uniqueness rules."""
+    return checks.check_unique(_models(spark, root).table)
+
+
+def check_range(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-bounds counts for the range rules."""
+    return checks.check_range(_models(spark, root).table)
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """All data checks with pass state."""
+    return checks.quality_report(_models(spark, root).table)
+
+
+# Landing audit.
+
+def ingest_health(spark: SparkSession, root: str) -> DataFrame:
+    """Failed attempts over the whole audit log."""
+    return audit.ingest_health(Feeds(spark, root).log)
+
+
+def ingest_history(spark: SparkSession, root: str) -> DataFrame:
+    """The audit log, newest first."""
+    return audit.ingest_history(Feeds(spark, root).log)
+
+
+def landing_audit_rows(spark: SparkSession, root: str) -> DataFrame:
+    """SUCCESS audit rows for every landed fetch."""
+    feeds = Feeds(spark, root)
+    return audit.landing_audit_rows(feeds.bars, feeds.series, feeds.manifest)
+
+
+def audit_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Landed fetches against their audit rows."""
+    feeds = Feeds(spark, root)
+    return audit.audit_reconciliation(feeds.bars, feeds.series, feeds.log)
+
+
+def source_health(spark: SparkSession, root: str) -> DataFrame:
+    """Landing status of every listed source."""
+    feeds = Feeds(spark, root)
+    return audit.source_health(feeds.manifest, feeds.bars, feeds.series, feeds.log)
+
+
+def missing_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Listed sources that never landed a row."""
+    feeds = Feeds(spark, root)
+    return audit.missing_sources(feeds.manifest, feeds.bars, feeds.series, feeds.log)
+
+
+# Landing.
+
+def ingest_daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Raw bars with local bar days and landing tables."""
+    feeds = Feeds(spark, root)
+    return bars_src.ingest_daily_bars(feeds.bars, feeds.manifest)
+
+
+def ingest_macro_series(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-fetch series snapshots with period dates and landing tables."""
+    feeds = Feeds(spark, root)
+    return series_src.ingest_macro_series(feeds.series, feeds.manifest)
+
+
+def bars_as_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy all-text bars."""
+    return bars_src.bars_as_strings(Feeds(spark, root).bars)
+
+
+def series_as_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy positional text series."""
+    return series_src.series_as_strings(Feeds(spark, root).series)
