@@ -118,3 +118,101 @@ STATEMENTS = {
     "market_summary": MARKET_SUMMARY,
     "valuation_index": VALUATION_INDEX,
 }
+
+# Bar-based staging models and the driver table.
+DRIVERS = STAGING + """,
+stg_dxy AS (
+  SELECT day AS market_date, CASE WHEN isnan(Close) THEN NULL ELSE Close END AS dxy_close
+  FROM current_bars WHERE source_id = 'USDX.IDX'
+),
+stg_sp500 AS (
+  SELECT day AS market_date, CASE WHEN isnan(Close) THEN NULL ELSE Close END AS sp500_close
+  FROM current_bars WHERE source_id = '^SPQ'
+),
+stg_yield_10y AS (
+  SELECT day AS market_date, CASE WHEN isnan(Close) THEN NULL ELSE Close END AS yield_10y
+  FROM current_bars WHERE source_id = '^TNY'
+),
+stg_etf_flows AS (
+  SELECT day AS flow_date, 'GLDX' AS ticker, CAST(Volume AS DOUBLE) AS flow_tonnes,
+         CASE WHEN isnan(Close) THEN NULL ELSE Close END AS flow_usd_mn
+  FROM current_bars WHERE source_id = 'GLDX'
+),
+stg_mining AS (
+  SELECT CAST(y AS INTEGER) AS production_year, 'WORLD' AS region_or_country,
+         CAST(3500 + 20 * (y - 2010) AS DOUBLE) AS production_tonnes
+  FROM range(2010, 2027) t(y)
+),
+drivers AS (
+  SELECT p.month AS market_month, p.avg_price AS gold_price_usd, e.total AS total_etf_flow_usd_mn,
+         d.avg_dxy, y.avg_y AS avg_yield_10y
+  FROM price_month p
+  LEFT JOIN (SELECT CAST(date_trunc('month', flow_date) AS DATE) AS month, sum(flow_usd_mn) AS total
+             FROM stg_etf_flows GROUP BY 1) e USING (month)
+  LEFT JOIN (SELECT CAST(date_trunc('month', market_date) AS DATE) AS month, avg(dxy_close) AS avg_dxy
+             FROM stg_dxy GROUP BY 1) d USING (month)
+  LEFT JOIN (SELECT CAST(date_trunc('month', market_date) AS DATE) AS month, avg(yield_10y) AS avg_y
+             FROM stg_yield_10y GROUP BY 1) y USING (month)
+),
+mining_price AS (
+  SELECT m.market_year, m.total AS total_mining_production_tonnes, p.avg_p AS avg_gold_price_usd
+  FROM (SELECT production_year AS market_year, sum(production_tonnes) AS total FROM stg_mining GROUP BY 1) m
+  JOIN (SELECT CAST(year(price_date) AS INTEGER) AS market_year, avg(price_usd_per_oz) AS avg_p
+        FROM stg_prices GROUP BY 1) p USING (market_year)
+)"""
+
+KEPT = """,
+kept AS (
+  SELECT *, CASE WHEN avg_fx_usd_eur = 0 THEN NULL ELSE 1.0 / avg_fx_usd_eur END AS e
+  FROM summary
+  WHERE rolling_corr_12m IS NOT NULL AND avg_fx_usd_eur IS NOT NULL AND total_gold_reserves_tonnes IS NOT NULL
+)"""
+
+
+def _select(body: str) -> str:
+    return "WITH " + DRIVERS + "\n" + body
+
+
+STATEMENTS.update({
+    "stg_prices": _select("SELECT price_date, currency, price_usd_per_oz, price_usd_per_ton FROM stg_prices"),
+    "stg_real_rates": _select(
+        "SELECT observation_date, real_rate_10y, 'FRX/H15/M.RR10Y.TIPS' AS source FROM stg_real_rates"),
+    "stg_reserves": _select(
+        "SELECT observation_date, gold_reserves_ozt, gold_reserves_tonnes, 'XMF/IFS/M.W00.GOLDRES_MOZ' AS source "
+        "FROM stg_reserves"),
+    "stg_fx": _select("SELECT observation_date, usd_per_eur, 'ECX/EXR/M.USD.EUR.SP' AS source FROM stg_fx"),
+    "stg_dxy": _select("SELECT * FROM stg_dxy"),
+    "stg_sp500": _select("SELECT * FROM stg_sp500"),
+    "stg_yield_10y": _select("SELECT * FROM stg_yield_10y"),
+    "stg_etf_flows": _select("SELECT * FROM stg_etf_flows"),
+    "stg_demand": _select("""
+SELECT q AS quarter_date, 'Total Demand' AS demand_category,
+       1100 + 100 * CAST(('0x' || substr(md5('42|' || strftime(q, '%Y-%m-%d')), 1, 8)) AS BIGINT)
+             / CAST(4294967296 AS DOUBLE) AS demand_tonnes
+FROM (SELECT DISTINCT CAST(date_trunc('quarter', price_date) AS DATE) AS q FROM stg_prices)"""),
+    "market_drivers": _select("SELECT * FROM drivers"),
+    "mining_vs_price": _select("SELECT * FROM mining_price"),
+    "rolling_moments": _select("""
+SELECT month,
+  count(*) OVER w AS n, sum(avg_price) OVER w AS sum_x, sum(avg_rate) OVER w AS sum_y,
+  sum(avg_price * avg_price) OVER w AS sum_xx, sum(avg_rate * avg_rate) OVER w AS sum_yy,
+  sum(avg_price * avg_rate) OVER w AS sum_xy
+FROM joined WINDOW w AS (ORDER BY month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)"""),
+    "valuation_bounds": "WITH " + DRIVERS + KEPT + """
+SELECT min(total_gold_reserves_tonnes) AS min_res, max(total_gold_reserves_tonnes) AS max_res,
+       min(e) AS min_eur, max(e) AS max_eur FROM kept""",
+    "valid_rows": _select("""
+SELECT * FROM summary
+WHERE rolling_corr_12m IS NOT NULL AND NOT isnan(rolling_corr_12m)
+  AND avg_fx_usd_eur IS NOT NULL AND NOT isnan(avg_fx_usd_eur)
+  AND total_gold_reserves_tonnes IS NOT NULL AND NOT isnan(total_gold_reserves_tonnes)"""),
+    "dashboard_range": _select(
+        "SELECT * FROM summary WHERE month BETWEEN DATE '2020-01-15' AND DATE '2024-06-30' ORDER BY month"),
+    "ordered_series": _select("SELECT * FROM drivers ORDER BY market_month DESC"),
+    "period_spine": _select("SELECT DISTINCT CAST(date_trunc('month', price_date) AS DATE) AS month FROM stg_prices"),
+    "date_bounds": _select("SELECT min(price_date) AS min_date, max(price_date) AS max_date FROM stg_prices"),
+    "since_filter": _select("""
+SELECT 'etf' AS series, market_month, total_etf_flow_usd_mn AS value FROM drivers WHERE market_month >= DATE '2005-01-01'
+UNION ALL
+SELECT 'dxy' AS series, market_month, avg_dxy AS value FROM drivers WHERE market_month >= DATE '1971-01-01'"""),
+})
