@@ -10,19 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bullion.operators import resample as resample_ops
-from bullion.plans import audit, checks
+from bullion.plans import audit, checks, landing
 from bullion.plans import dashboard as dash
 from bullion.plans import instruments as inst
 from bullion.plans.marts import VALUATION_INPUTS, GoldModels
 from bullion.sources import bars as bars_src
 from bullion.sources import series as series_src
+from bullion.sources import snapshots
 from bullion.sources.bars import merge_bar_history
 from bullion.sources.series import current_series
+from bullion.schemas import BAR_HISTORY_COLUMNS
+from bullion.session import shared_dir
 from bullion.sources.tables import Feeds
 
 
-def _models(spark: SparkSession, root: str) -> GoldModels:
-    return GoldModels.from_feeds(Feeds(spark, root))
+def _models(spark: SparkSession, root: str, materialize: bool = False) -> GoldModels:
+    return GoldModels.from_feeds(Feeds(spark, root), materialize=materialize)
 
 
 # Staging models.
@@ -248,22 +251,22 @@ def valid_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """NULL counts for the not-null rules."""
-    return checks.check_not_null(_models(spark, root).table)
+    return checks.check_not_null(_models(spark, root, materialize=True).table)
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Duplicated values for the uniqueness rules."""
-    return checks.check_unique(_models(spark, root).table)
+    return checks.check_unique(_models(spark, root, materialize=True).table)
 
 
 def check_range(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-bounds counts for the range rules."""
-    return checks.check_range(_models(spark, root).table)
+    return checks.check_range(_models(spark, root, materialize=True).table)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """All data checks with pass state."""
-    return checks.quality_report(_models(spark, root).table)
+    return checks.quality_report(_models(spark, root, materialize=True).table)
 
 
 # Landing audit.
@@ -324,3 +327,34 @@ def bars_as_strings(spark: SparkSession, root: str) -> DataFrame:
 def series_as_strings(spark: SparkSession, root: str) -> DataFrame:
     """Legacy positional text series."""
     return series_src.series_as_strings(Feeds(spark, root).series)
+
+
+# Snapshots and warehouse tables.
+
+def _landing_root(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/bullion/landing"
+
+
+def snapshot_write(spark: SparkSession, root: str) -> DataFrame:
+    """Replace every listed source's landing snapshot; one row per written table."""
+    feeds = Feeds(spark, root)
+    summary = landing.land_snapshots(feeds.bars, feeds.series, feeds.manifest, _landing_root(spark))
+    return summary.select("target_table", "source_id", "fetched_at", "rows")
+
+
+def snapshot_scan(spark: SparkSession, root: str, table: str = "gold_prices_api") -> DataFrame:
+    """Land the snapshots, then expose one landing table by name."""
+    summary = snapshot_write(spark, root)
+    landed = [r["target_table"] for r in summary.select("target_table").collect()]
+    return snapshots.scan_snapshot(spark, table, landed).select(*BAR_HISTORY_COLUMNS)
+
+
+def table_replace(spark: SparkSession, root: str) -> DataFrame:
+    """Reload the warehouse market_summary table and return its content."""
+    return snapshots.replace_table(_models(spark, root).market_summary, "warehouse", "market_summary")
+
+
+def partitioned_summary_write(spark: SparkSession, root: str) -> DataFrame:
+    """Store market_summary partitioned by month and read it back."""
+    path = f"{shared_dir(spark)}/bullion/market_summary_by_month"
+    return snapshots.write_partitioned_by_month(_models(spark, root).market_summary, path)

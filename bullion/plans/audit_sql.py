@@ -1,6 +1,6 @@
 """DuckDB SQL restating the landing audit and landing jobs."""
 
-from bullion.plans.marts_sql import CURRENT_SERIES
+from bullion.plans.marts_sql import CURRENT_BARS, CURRENT_SERIES
 
 FETCHES = """
 fetches AS (
@@ -105,3 +105,21 @@ STATEMENTS = {
     "ingest_macro_series": INGEST_MACRO_SERIES,
 }
 
+
+# Landing snapshots: merged bars of listed bar sources, latest fetch of listed series.
+SNAPSHOT_WRITE = "WITH " + CURRENT_BARS + "," + CURRENT_SERIES + """
+SELECT m.target_table, b.source_id, max(b.ingested_at) AS fetched_at, count(*) AS rows
+FROM current_bars b JOIN source_manifest m ON m.source_id = b.source_id AND m.kind = 'bars'
+GROUP BY m.target_table, b.source_id
+UNION ALL
+SELECT m.target_table, s.source_id, max(s.ingested_at) AS fetched_at, count(*) AS rows
+FROM current_series s JOIN source_manifest m ON m.source_id = s.source_id AND m.kind = 'series'
+GROUP BY m.target_table, s.source_id
+"""
+
+SNAPSHOT_SCAN = "WITH " + CURRENT_BARS + """
+SELECT source_id, day, Open, High, Low, Close, Volume, Dividends, ingested_at FROM current_bars
+WHERE source_id = (SELECT source_id FROM source_manifest WHERE target_table = 'gold_prices_api')
+"""
+
+STATEMENTS.update({"snapshot_write": SNAPSHOT_WRITE, "snapshot_scan": SNAPSHOT_SCAN})

@@ -17,6 +17,7 @@ from bullion.operators.joins import align, align_left, attach_stats
 from bullion.operators.resample import resample
 from bullion.operators.rolling import rolling_moments, rolling_pearson
 from bullion.plans import staging as stg
+from bullion.session import shared_dir
 from bullion.sources.bars import merge_bar_history
 from bullion.sources.series import current_series
 from bullion.sources.tables import Feeds
@@ -228,10 +229,19 @@ class GoldModels:
         self.demand_seed = demand_seed
 
     @classmethod
-    def from_feeds(cls, feeds: Feeds, **kwargs) -> "GoldModels":
-        """Build from raw feeds: bars merged per day, series reduced to their latest fetch."""
+    def from_feeds(cls, feeds: Feeds, materialize: bool = False, **kwargs) -> "GoldModels":
+        """Build from raw feeds: bars merged per day, series reduced to their latest fetch.
+
+        With ``materialize`` the merged inputs are written once to the
+        session's checkpoint folder, which suits jobs that read many models
+        (the data checks, the headline numbers): every model then scans the
+        small merged inputs instead of re-merging the raw feeds.
+        """
         bars = merge_bar_history(feeds.bars, stg.BAR_SOURCES)
         series = current_series(feeds.series, stg.SERIES_SOURCES)
+        if materialize:
+            shared_dir(feeds.spark)
+            bars, series = bars.checkpoint(), series.checkpoint()
         return cls(feeds.spark, bars, series, **kwargs)
 
     @cached_property

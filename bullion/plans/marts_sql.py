@@ -216,3 +216,8 @@ SELECT 'etf' AS series, market_month, total_etf_flow_usd_mn AS value FROM driver
 UNION ALL
 SELECT 'dxy' AS series, market_month, avg_dxy AS value FROM drivers WHERE market_month >= DATE '1971-01-01'"""),
 })
+
+STATEMENTS.update({
+    "table_replace": MARKET_SUMMARY,
+    "partitioned_summary_write": MARKET_SUMMARY,
+})
