@@ -8,6 +8,7 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bullion.operators import resample as resample_ops
 from bullion.plans import audit, checks, landing
@@ -20,7 +21,11 @@ from bullion.sources import snapshots
 from bullion.sources.bars import merge_bar_history
 from bullion.sources.series import current_series
 from bullion.schemas import BAR_HISTORY_COLUMNS
-from bullion.session import shared_dir
+from bullion.session import run_dir, shared_dir
+from bullion.sources.history import BarHistoryStore
+from bullion.streaming.bar_merge import start_bar_merge
+from bullion.streaming.ingest_health import HealthTable, start_ingest_health
+from bullion.streaming.sources import read_stream
 from bullion.sources.tables import Feeds
 
 
@@ -358,3 +363,43 @@ def partitioned_summary_write(spark: SparkSession, root: str) -> DataFrame:
     """Store market_summary partitioned by month and read it back."""
     path = f"{shared_dir(spark)}/bullion/market_summary_by_month"
     return snapshots.write_partitioned_by_month(_models(spark, root).market_summary, path)
+
+
+# Incremental and streaming maintenance of the merged history.
+
+def _store_dir(spark: SparkSession, job: str) -> str:
+    return run_dir(spark, job)
+
+
+def incremental_bar_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Store the merge of fetches up to a cut time, apply the later fetches, return the stored table.
+
+    The cut is the midpoint of the feed's fetch times, so both runs apply
+    fetches; any cut gives the same final table.
+    """
+    bars = Feeds(spark, root).bars
+    span = bars.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).collect()[0]
+    store = BarHistoryStore(spark, _store_dir(spark, "incremental_bar_upsert"))
+    if span["lo"] is not None:
+        cut = span["lo"] + (span["hi"] - span["lo"]) / 2
+        store.apply_new_fetches(bars.where(F.col("ingested_at") <= F.lit(cut)))
+        store.apply_new_fetches(bars)
+    return store.read()
+
+
+def stream_bar_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the bar feed into the stored merged history; return the history once caught up."""
+    base = _store_dir(spark, "stream_bar_merge")
+    store = BarHistoryStore(spark, f"{base}/store")
+    query = start_bar_merge(read_stream(spark, root, "price_bars"), store, f"{base}/checkpoint")
+    query.awaitTermination()
+    return store.read()
+
+
+def stream_ingest_health(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the audit log into per-source health; return the table once caught up."""
+    base = _store_dir(spark, "stream_ingest_health")
+    table = HealthTable(spark, f"{base}/table")
+    query = start_ingest_health(read_stream(spark, root, "ingest_log"), table, f"{base}/checkpoint")
+    query.awaitTermination()
+    return table.read()

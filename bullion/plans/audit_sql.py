@@ -123,3 +123,17 @@ WHERE source_id = (SELECT source_id FROM source_manifest WHERE target_table = 'g
 """
 
 STATEMENTS.update({"snapshot_write": SNAPSHOT_WRITE, "snapshot_scan": SNAPSHOT_SCAN})
+
+STREAM_INGEST_HEALTH = """
+WITH latest AS (
+  SELECT source_id, status,
+         row_number() OVER (PARTITION BY source_id ORDER BY last_updated DESC, (status = 'FAILED') DESC) AS rn
+  FROM ingest_log
+)
+SELECT l.source_id, count(*) AS attempts, count(*) FILTER (WHERE l.status = 'FAILED') AS failures,
+       max(l.last_updated) FILTER (WHERE l.status = 'SUCCESS') AS last_success,
+       (SELECT status FROM latest WHERE latest.source_id = l.source_id AND rn = 1) AS last_status
+FROM ingest_log l GROUP BY l.source_id
+"""
+
+STATEMENTS.update({"stream_ingest_health": STREAM_INGEST_HEALTH})

@@ -175,6 +175,8 @@ FROM current_series c GROUP BY c.source_id
 
 STATEMENTS = {
     "bar_history_merge": BAR_HISTORY_MERGE,
+    "incremental_bar_upsert": BAR_HISTORY_MERGE,
+    "stream_bar_merge": BAR_HISTORY_MERGE,
     "monthly_bars_by_source": MONTHLY_BARS_BY_SOURCE,
     "yearly_bars_by_source": YEARLY_BARS_BY_SOURCE,
     "instrument_rate_correlation": INSTRUMENT_RATE_CORRELATION,
