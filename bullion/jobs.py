@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bullion.operators import resample as resample_ops
-from bullion.plans import audit, checks, landing
+from bullion.plans import audit, checks, landing, refresh
 from bullion.plans import dashboard as dash
 from bullion.plans import instruments as inst
 from bullion.plans.marts import VALUATION_INPUTS, GoldModels
 from bullion.sources import bars as bars_src
 from bullion.sources import series as series_src
-from bullion.sources import snapshots
+from bullion.sources import snapshots, workbooks
 from bullion.sources.bars import merge_bar_history
 from bullion.sources.series import current_series
 from bullion.schemas import BAR_HISTORY_COLUMNS
@@ -403,3 +403,22 @@ def stream_ingest_health(spark: SparkSession, root: str) -> DataFrame:
     query = start_ingest_health(read_stream(spark, root, "ingest_log"), table, f"{base}/checkpoint")
     query.awaitTermination()
     return table.read()
+
+
+# Downloaded workbooks.
+
+def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Every sheet row of every readable downloaded workbook as raw text cells."""
+    return workbooks.sheet_rows(workbooks.parse_workbooks(Feeds(spark, root).workbooks))
+
+
+def workbook_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per downloaded file: loaded or not, sheet, rows and reason."""
+    return workbooks.load_report(workbooks.parse_workbooks(Feeds(spark, root).workbooks))
+
+
+# The scheduled run.
+
+def daily_refresh(spark: SparkSession, root: str, fail_on_error: bool = False) -> DataFrame:
+    """Land every source, log, rebuild, write and check; one row per written table."""
+    return refresh.daily_refresh(Feeds(spark, root), f"{shared_dir(spark)}/bullion/refresh", fail_on_error)

@@ -322,6 +322,11 @@ class GoldModels:
     MARTS = ("price_rate_correlation", "market_summary", "valuation_index", "market_drivers",
              "mining_vs_price")
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Serve model ``name`` from ``df`` (for example its written table) from now on."""
+        self.table(name)
+        self.__dict__[name] = df
+
     def table(self, name: str) -> DataFrame:
         if name not in self.STAGING + self.MARTS + ("rolling_moments", "valuation_bounds", "kpi_snapshot"):
             raise KeyError(name)
