@@ -56,6 +56,23 @@ def fetch_with_retry(fetcher: Fetcher, source_id: str, kind: str, attempts: int
     return None, attempts, error
 
 
+_TYPES = {
+    "attempts": "Int32", "row_count": "Int64", "Volume": "Int64",
+    "Open": "float64", "High": "float64", "Low": "float64", "Close": "float64", "Dividends": "float64",
+    "value": "float64",
+}
+
+
+def _typed(frame: pd.DataFrame) -> pd.DataFrame:
+    """Give every output column one concrete type so Arrow can convert the batch."""
+    for c, t in _TYPES.items():
+        frame[c] = pd.to_numeric(frame[c], errors="coerce").astype(t)
+    frame["fetched_at"] = pd.to_datetime(frame["fetched_at"]).astype("datetime64[us]")
+    for c in ("record", "source_id", "target_table", "status", "error_message", "Date", "period", "frequency"):
+        frame[c] = frame[c].astype(object).where(frame[c].notna(), None)
+    return frame
+
+
 def _fetch_partitions(fetcher: Fetcher, attempts: int, base_delay: float, sleep):
     def run(batches):
         columns = FETCH_SCHEMA_COLUMNS
@@ -80,8 +97,7 @@ def _fetch_partitions(fetcher: Fetcher, attempts: int, base_delay: float, sleep)
                     else:
                         data["fetched_at"] = started
                     out.append(data)
-                frame = pd.concat(out, ignore_index=True)
-                yield frame.reindex(columns=columns)
+                yield _typed(pd.concat(out, ignore_index=True).reindex(columns=columns))
     return run
 
 
