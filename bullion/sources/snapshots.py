@@ -66,8 +66,9 @@ def write_snapshots(df: DataFrame, root: str, namespace: str = "landing",
     """
     spark = df.sparkSession
     version = f"{root.rstrip('/')}/v={uuid.uuid4().hex}"
-    df.where(F.col("target_table").isNotNull()).write.mode("errorifexists").partitionBy("target_table").parquet(version)
-    written = spark.read.parquet(version)
+    rows = df.where(F.col("target_table").isNotNull())
+    rows.write.mode("errorifexists").partitionBy("target_table").parquet(version)
+    written = spark.read.schema(rows.schema).parquet(version)
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
     summary = written.groupBy("target_table").agg(
         F.min("source_id").alias("source_id"),
