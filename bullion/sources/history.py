@@ -93,9 +93,10 @@ class BarHistoryStore:
             "_latest"
         )
         staged = f"{self.path}/staging/{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(staged)
+        merged.hint("rebalance", *PARTITIONS).write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(staged)
         (
             self.spark.read.schema(STORED).parquet(staged)
+            .hint("rebalance", *PARTITIONS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITIONS)

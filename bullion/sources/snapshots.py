@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bullion.session import shared_dir
 
@@ -28,15 +29,24 @@ def _sql_path(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def point_table(spark: SparkSession, namespace: str, table: str, location: str) -> None:
-    """Make ``namespace.table`` read the Parquet folder at ``location`` (create or repoint)."""
+def point_table(spark: SparkSession, namespace: str, table: str, location: str,
+                existing: set[str] | None = None, schema=None) -> None:
+    """Make ``namespace.table`` read the Parquet folder at ``location`` (create or repoint).
+
+    ``existing`` is the namespace's lower-cased table names when the caller
+    already listed them; repointing a location also drops cached file listings.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)}")
     full = f"{_quote(namespace)}.{_quote(table)}"
-    if spark.catalog.tableExists(f"{namespace}.{table}"):
+    present = table.lower() in existing if existing is not None else spark.catalog.tableExists(f"{namespace}.{table}")
+    if present:
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{_sql_path(location)}'")
-        spark.sql(f"REFRESH TABLE {full}")
     else:
-        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{_sql_path(location)}'")
+        columns = ""
+        if schema is not None:
+            # Declaring the columns spares the catalog from reading files to infer them.
+            columns = "(" + ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ") "
+        spark.sql(f"CREATE TABLE {full} {columns}USING parquet LOCATION '{_sql_path(location)}'")
 
 
 def replace_table(df: DataFrame, namespace: str, table: str, root: str | None = None) -> DataFrame:
@@ -50,7 +60,7 @@ def replace_table(df: DataFrame, namespace: str, table: str, root: str | None =
     base = root or f"{shared_dir(spark)}/warehouse"
     location = f"{base}/{namespace}/{table}/v={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
-    point_table(spark, namespace, table, location)
+    point_table(spark, namespace, table, location, schema=df.schema)
     return spark.table(f"{namespace}.{table}")
 
 
@@ -67,7 +77,9 @@ def write_snapshots(df: DataFrame, root: str, namespace: str = "landing",
     spark = df.sparkSession
     version = f"{root.rstrip('/')}/v={uuid.uuid4().hex}"
     rows = df.where(F.col("target_table").isNotNull())
-    rows.write.mode("errorifexists").partitionBy("target_table").parquet(version)
+    # Rebalance by table: adaptive execution gives each table's folder few files,
+    # splitting a table whose rows would overload one task.
+    rows.hint("rebalance", "target_table").write.mode("errorifexists").partitionBy("target_table").parquet(version)
     written = spark.read.schema(rows.schema).parquet(version)
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
     summary = written.groupBy("target_table").agg(
@@ -77,8 +89,11 @@ def write_snapshots(df: DataFrame, root: str, namespace: str = "landing",
         F.min(folder).alias("_folder"),
     ).cache()
     # One catalog call per landed table (a listing, not data): the rows stay on the executors.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)}")
+    existing = {t.name.lower() for t in spark.catalog.listTables(namespace)}
+    table_schema = T.StructType([f for f in rows.schema.fields if f.name != "target_table"])
     for row in summary.select("target_table", "_folder").collect():
-        point_table(spark, namespace, row["target_table"], row["_folder"])
+        point_table(spark, namespace, row["target_table"], row["_folder"], existing, table_schema)
     return summary.select("target_table", "source_id", "fetched_at", "rows")
 
 
@@ -101,7 +116,7 @@ def write_partitioned_by_month(df: DataFrame, path: str, month_col: str = "month
     a month-range filter on it prunes partitions.
     """
     (
-        df.repartition(month_col)
+        df.hint("rebalance", month_col)
         .sortWithinPartitions(month_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
