@@ -20,7 +20,7 @@ SELECT source_id, CAST(year(day) AS INTEGER) AS year,
 FROM current_bars GROUP BY 1, 2
 """
 
-# Per-source monthly closes joined with a monthly reference series, rolling correlation per source.
+# Per-source monthly closes joined with one monthly series, rolling correlation per source.
 INSTRUMENT_RATE_CORRELATION = "WITH " + STAGING + """,
 closes AS (
   SELECT source_id, CAST(date_trunc('month', day) AS DATE) AS month,
