@@ -29,6 +29,13 @@ def _sql_path(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def ensure_namespace(spark: SparkSession, namespace: str) -> None:
+    """Create the namespace if missing, with its folder under the shared folder."""
+    if not spark.catalog.databaseExists(namespace):
+        location = f"{shared_dir(spark)}/catalog/{namespace}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)} LOCATION '{_sql_path(location)}'")
+
+
 def point_table(spark: SparkSession, namespace: str, table: str, location: str,
                 existing: set[str] | None = None, schema=None) -> None:
     """Make ``namespace.table`` read the Parquet folder at ``location`` (create or repoint).
@@ -36,7 +43,7 @@ def point_table(spark: SparkSession, namespace: str, table: str, location: str,
     ``existing`` is the namespace's lower-cased table names when the caller
     already listed them; repointing a location also drops cached file listings.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)}")
+    ensure_namespace(spark, namespace)
     full = f"{_quote(namespace)}.{_quote(table)}"
     present = table.lower() in existing if existing is not None else spark.catalog.tableExists(f"{namespace}.{table}")
     if present:
@@ -89,7 +96,7 @@ def write_snapshots(df: DataFrame, root: str, namespace: str = "landing",
         F.min(folder).alias("_folder"),
     ).cache()
     # One catalog call per landed table (a listing, not data): the rows stay on the executors.
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)}")
+    ensure_namespace(spark, namespace)
     existing = {t.name.lower() for t in spark.catalog.listTables(namespace)}
     table_schema = T.StructType([f for f in rows.schema.fields if f.name != "target_table"])
     for row in summary.select("target_table", "_folder").collect():
