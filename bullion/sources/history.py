@@ -1,10 +1,13 @@
 """A stored, merged bar history that new fetches are upserted into.
 
-The history is Parquet partitioned by (source_id, year of the bar day). An
-upsert rewrites only the partitions the new rows touch: it combines their
-stored rows with the new rows, keeps for every (source, day) the rows of the
-latest fetch, writes the result aside, and then overwrites just those
-partitions. A ledger records which fetches each source has had applied, so
+The history is Parquet partitioned by a fixed number of hash buckets of
+source_id. A merged history holds one row per bar day per source, so it is
+small per source however often the source is fetched; bucketing keeps the
+number of folders fixed as sources grow, instead of one folder per source
+and year. An upsert rewrites only the buckets the new rows touch: it
+combines their stored rows with the new rows, keeps for every (source, day)
+the rows of the latest fetch, writes the result aside, and then overwrites
+just those buckets. A ledger records which fetches each source has had applied, so
 a rerun skips them; replaying an upsert is harmless either way, because the
 rows a replay brings replace the copies it left the first time.
 """
@@ -20,11 +23,11 @@ from pyspark.sql import types as T
 from bullion.functions.dates import bar_day
 from bullion.schemas import BAR_HISTORY, BAR_HISTORY_COLUMNS
 
-PARTITIONS = ["source_id", "year"]
+PARTITIONS = ["bucket"]
+BUCKETS = 64
 STORED = T.StructType(
-    [f for f in BAR_HISTORY.fields if f.name != "source_id"]
-    + [T.StructField("_batch", T.StringType()), T.StructField("source_id", T.StringType()),
-       T.StructField("year", T.IntegerType())]
+    list(BAR_HISTORY.fields)
+    + [T.StructField("_batch", T.StringType()), T.StructField("bucket", T.IntegerType())]
 )
 LEDGER = T.StructType([
     T.StructField("source_id", T.StringType()),
@@ -36,9 +39,10 @@ LEDGER = T.StructType([
 class BarHistoryStore:
     """Merged bar history under ``path``: ``history/`` partitions and an ``applied/`` ledger."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
         self.history_path = f"{self.path}/history"
         self.ledger_path = f"{self.path}/applied"
 
@@ -75,7 +79,9 @@ class BarHistoryStore:
         new = bars.select(
             "source_id", bar_day("Date").alias("day"), "Open", "High", "Low", "Close", "Volume",
             "Dividends", "ingested_at",
-        ).withColumn("_batch", F.lit(batch)).withColumn("year", F.year("day").cast("int"))
+        ).withColumn("_batch", F.lit(batch)).withColumn(
+            "bucket", F.pmod(F.xxhash64("source_id"), F.lit(self.buckets)).cast("int")
+        )
         staged_new = f"{self.path}/staging/{uuid.uuid4().hex}"
         new.write.mode("errorifexists").parquet(staged_new)
         new = self.spark.read.schema(new.schema).parquet(staged_new)
