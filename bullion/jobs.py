@@ -348,10 +348,13 @@ def snapshot_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_scan(spark: SparkSession, root: str, table: str = "gold_prices_api") -> DataFrame:
-    """Land the snapshots, then expose one landing table by name."""
-    summary = snapshot_write(spark, root)
-    landed = [r["target_table"] for r in summary.select("target_table").collect()]
-    return snapshots.scan_snapshot(spark, table, landed).select(*BAR_HISTORY_COLUMNS)
+    """Expose one landing table by name, landing its snapshot; unknown names list the available ones."""
+    feeds = Feeds(spark, root)
+    available = [r["target_table"] for r in
+                 landing.landed_tables(feeds.bars, feeds.series, feeds.manifest).select("target_table").collect()]
+    if table in available:
+        landing.land_one(feeds.bars, feeds.series, feeds.manifest, table, _landing_root(spark))
+    return snapshots.scan_snapshot(spark, table, available).select(*BAR_HISTORY_COLUMNS)
 
 
 def table_replace(spark: SparkSession, root: str) -> DataFrame:

@@ -39,3 +39,23 @@ def land_snapshots(bars: DataFrame, series: DataFrame, manifest: DataFrame, root
     b = write_snapshots(bar_snapshots(bars, manifest), f"{root}/bars", namespace)
     s = write_snapshots(series_snapshots(series, manifest), f"{root}/series", namespace)
     return b.unionByName(s)
+
+
+def landed_tables(bars: DataFrame, series: DataFrame, manifest: DataFrame) -> DataFrame:
+    """(target_table, source_id, kind) of every listed source that has rows in its own feed."""
+    have = (
+        bars.select("source_id").distinct().withColumn("kind", F.lit("bars"))
+        .unionByName(series.select("source_id").distinct().withColumn("kind", F.lit("series")))
+    )
+    return manifest.select("target_table", "source_id", "kind").join(have, ["source_id", "kind"], "left_semi")
+
+
+def land_one(bars: DataFrame, series: DataFrame, manifest: DataFrame, table: str, root: str,
+             namespace: str = "landing") -> DataFrame:
+    """Land just the snapshot of ``table`` (its source's rows are read with a pushed-down filter)."""
+    chosen = manifest.where(F.col("target_table") == F.lit(table))
+    ids = [r["source_id"] for r in chosen.select("source_id").collect()]
+    b = write_snapshots(bar_snapshots(bars.where(F.col("source_id").isin(ids)), chosen), f"{root}/bars", namespace)
+    s = write_snapshots(series_snapshots(series.where(F.col("source_id").isin(ids)), chosen), f"{root}/series",
+                        namespace)
+    return b.unionByName(s)

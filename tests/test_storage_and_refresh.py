@@ -60,3 +60,11 @@ def test_refresh_is_repeatable_and_matches_the_jobs(spark, sf0001, scratch):
     log = spark.read.parquet(f"{scratch}/run/audit_log")
     listed = feeds.manifest.count()
     assert log.count() == 2 * listed
+
+
+def test_scan_job_lands_one_table_and_rejects_unknown_names(spark, sf0001):
+    got = jobs.snapshot_scan(spark, sf0001, "gold_prices_api")
+    assert got.count() == jobs.stg_prices(spark, sf0001).count() + got.where(
+        F.col("Close").isNull() | F.isnan("Close")).count()
+    with pytest.raises(snapshots.MissingTable, match="gold_prices_api"):
+        jobs.snapshot_scan(spark, sf0001, "GOLD_PRICES_API")
