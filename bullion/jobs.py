@@ -7,6 +7,8 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,8 +135,17 @@ def _all_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_history_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Every bar fetch merged into one current history per instrument."""
-    return _all_bars(spark, root)
+    """Every bar fetch upserted into the stored merged history; returns the stored history.
+
+    The store belongs to the feed folder: each fetch of the feed not yet
+    applied is upserted (only the touched buckets are rewritten), so a rerun
+    on an unchanged feed applies nothing. The result equals the merge of all
+    fetches.
+    """
+    feed_key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    store = BarHistoryStore(spark, f"{shared_dir(spark)}/bullion/bar_history/{feed_key}")
+    store.apply_new_fetches(Feeds(spark, root).bars)
+    return store.read()
 
 
 def monthly_bars_by_source(spark: SparkSession, root: str) -> DataFrame:
@@ -286,10 +297,16 @@ def ingest_history(spark: SparkSession, root: str) -> DataFrame:
     return audit.ingest_history(Feeds(spark, root).log)
 
 
+def _audit_log(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/bullion/audit_log"
+
+
 def landing_audit_rows(spark: SparkSession, root: str) -> DataFrame:
-    """SUCCESS audit rows for every landed fetch."""
+    """SUCCESS audit rows for every landed fetch, appended to the audit log and returned."""
     feeds = Feeds(spark, root)
-    return audit.landing_audit_rows(feeds.bars, feeds.series, feeds.manifest)
+    rows = audit.landing_audit_rows(feeds.bars, feeds.series, feeds.manifest)
+    audit.append_to_log(rows, _audit_log(spark))
+    return rows
 
 
 def audit_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -313,15 +330,24 @@ def missing_sources(spark: SparkSession, root: str) -> DataFrame:
 # Landing.
 
 def ingest_daily_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Raw bars with local bar days and landing tables."""
+    """Raw bars with local bar days, written under each source's target table and read back."""
     feeds = Feeds(spark, root)
-    return bars_src.ingest_daily_bars(feeds.bars, feeds.manifest)
+    landed = bars_src.ingest_daily_bars(feeds.bars, feeds.manifest)
+    return snapshots.write_by_table(landed, run_dir(spark, "ingest_daily_bars"))
 
 
 def ingest_macro_series(spark: SparkSession, root: str) -> DataFrame:
-    """Latest-fetch series snapshots with period dates and landing tables."""
+    """Latest-fetch series snapshots: each listed table swapped in, one audit row per source.
+
+    Returns every landed row (unlisted series included, with a NULL target table).
+    """
     feeds = Feeds(spark, root)
-    return series_src.ingest_macro_series(feeds.series, feeds.manifest)
+    landed = series_src.ingest_macro_series(feeds.series, feeds.manifest)
+    summary = snapshots.write_snapshots(landing.series_snapshots(feeds.series, feeds.manifest),
+                                        f"{_landing_root(spark)}/series")
+    listed = feeds.manifest.where(F.col("kind") == F.lit("series"))
+    audit.append_to_log(audit.source_outcomes(listed, summary), _audit_log(spark))
+    return landed
 
 
 def bars_as_strings(spark: SparkSession, root: str) -> DataFrame:

@@ -38,6 +38,39 @@ def landing_audit_rows(bars: DataFrame, series: DataFrame, manifest: DataFrame)
     )
 
 
+def append_to_log(rows: DataFrame, log_path: str) -> None:
+    """Append audit rows to the log at ``log_path``; the log is only ever appended to.
+
+    Rows carrying ``fetched_at`` instead of ``last_updated`` are stamped with
+    the time they are logged.
+    """
+    if "last_updated" not in rows.columns:
+        rows = rows.withColumn("last_updated", F.localtimestamp())
+    rows.select("source_id", "target_table", "last_updated", "row_count", "status", "error_message").write.mode(
+        "append"
+    ).parquet(log_path)
+
+
+def source_outcomes(manifest: DataFrame, landed: DataFrame) -> DataFrame:
+    """One audit row per listed source of a landing run: SUCCESS with its rows, else FAILED with 0.
+
+    ``landed`` holds (source_id, rows) for the sources that landed rows.
+    """
+    joined = manifest.select("source_id", "target_table").join(
+        landed.select("source_id", F.col("rows").alias("row_count")), "source_id", "left"
+    )
+    ok = F.col("row_count").isNotNull() & (F.col("row_count") > 0)
+    return joined.select(
+        "source_id",
+        "target_table",
+        F.localtimestamp().alias("last_updated"),
+        F.when(ok, F.col("row_count")).otherwise(F.lit(0)).cast("long").alias("row_count"),
+        F.when(ok, F.lit(SUCCESS)).otherwise(F.lit(FAILED)).alias("status"),
+        F.when(ok, F.lit(None)).otherwise(F.lit("no rows landed for this source")).cast("string")
+        .alias("error_message"),
+    )
+
+
 def ingest_health(log: DataFrame) -> DataFrame:
     """One row over the whole log: failed attempts, and whether there are none."""
     return log.agg(F.count_if(F.col("status") == F.lit(FAILED)).alias("failed_jobs")).select(

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bullion.plans import checks
+from bullion.plans.audit import append_to_log, source_outcomes
 from bullion.plans import staging as stg
 from bullion.plans.marts import GoldModels
-from bullion.schemas import BAR_HISTORY, INGEST_LOG
+from bullion.schemas import BAR_HISTORY
 from bullion.sources import snapshots
 from bullion.plans.landing import land_snapshots
 from bullion.sources.tables import Feeds
@@ -42,22 +43,6 @@ def _landed(spark: SparkSession, table_of: dict[str, str], landed: set[str], sou
     return out
 
 
-def audit_rows(manifest: DataFrame, summary: DataFrame) -> DataFrame:
-    """One audit row per listed source for this run."""
-    landed = summary.select("source_id", F.col("rows").alias("row_count"))
-    joined = manifest.select("source_id", "target_table").join(landed, "source_id", "left")
-    ok = F.col("row_count").isNotNull() & (F.col("row_count") > 0)
-    return joined.select(
-        "source_id",
-        "target_table",
-        F.localtimestamp().alias("last_updated"),
-        F.when(ok, F.col("row_count")).otherwise(F.lit(0)).cast("long").alias("row_count"),
-        F.when(ok, F.lit("SUCCESS")).otherwise(F.lit("FAILED")).alias("status"),
-        F.when(ok, F.lit(None)).otherwise(F.lit("no rows landed for this source")).cast("string")
-        .alias("error_message"),
-    )
-
-
 def daily_refresh(feeds: Feeds, base: str, fail_on_error: bool = False,
                   landing_ns: str = "landing", models_ns: str = "models") -> DataFrame:
     """Run the whole refresh; returns (table_name, rows) for every table the run wrote."""
@@ -66,9 +51,7 @@ def daily_refresh(feeds: Feeds, base: str, fail_on_error: bool = False,
     summary = land_snapshots(feeds.bars, feeds.series, manifest, f"{base}/landing", landing_ns)
     landed_rows = {r["target_table"]: r["rows"] for r in summary.collect()}
 
-    audit_rows(manifest, summary).select(*INGEST_LOG.fieldNames()).write.mode("append").parquet(
-        f"{base}/audit_log"
-    )
+    append_to_log(source_outcomes(manifest, summary), f"{base}/audit_log")
 
     table_of = {r["source_id"]: r["target_table"] for r in manifest.select("source_id", "target_table").collect()}
     landed = set(landed_rows)

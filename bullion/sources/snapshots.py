@@ -131,3 +131,9 @@ def write_partitioned_by_month(df: DataFrame, path: str, month_col: str = "month
         .parquet(path)
     )
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def write_by_table(df: DataFrame, path: str) -> DataFrame:
+    """Write rows under one folder per ``target_table`` (NULL for unlisted sources) and read them back."""
+    df.hint("rebalance", "target_table").write.mode("errorifexists").partitionBy("target_table").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -68,3 +68,34 @@ def test_scan_job_lands_one_table_and_rejects_unknown_names(spark, sf0001):
         F.col("Close").isNull() | F.isnan("Close")).count()
     with pytest.raises(snapshots.MissingTable, match="gold_prices_api"):
         jobs.snapshot_scan(spark, sf0001, "GOLD_PRICES_API")
+
+
+def test_landing_jobs_write_and_log(spark, sf0001):
+    from bullion.session import shared_dir
+
+    log_path = f"{shared_dir(spark)}/bullion/audit_log"
+
+    def log_rows():
+        try:
+            return spark.read.parquet(log_path).count()
+        except Exception:
+            return 0
+
+    before = log_rows()
+    rows = jobs.landing_audit_rows(spark, sf0001)
+    after_fetches = log_rows()
+    assert after_fetches - before == rows.count()
+    landed = jobs.ingest_macro_series(spark, sf0001)
+    listed = Feeds(spark, sf0001).manifest.where("kind = 'series'").count()
+    assert log_rows() - after_fetches == listed
+    assert spark.table("landing.gold_reserves_api").count() == landed.where(
+        "target_table = 'gold_reserves_api'").count()
+    raw = Feeds(spark, sf0001).bars
+    assert jobs.ingest_daily_bars(spark, sf0001).count() == raw.count()
+
+
+def test_history_job_is_a_noop_on_rerun(spark, sf0001):
+    first = jobs.bar_history_merge(spark, sf0001)
+    n = first.count()
+    second = jobs.bar_history_merge(spark, sf0001)
+    assert second.count() == n and first.exceptAll(second).count() == 0
