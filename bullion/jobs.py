@@ -343,8 +343,7 @@ def ingest_macro_series(spark: SparkSession, root: str) -> DataFrame:
     """
     feeds = Feeds(spark, root)
     landed = series_src.ingest_macro_series(feeds.series, feeds.manifest)
-    summary = snapshots.write_snapshots(landing.series_snapshots(feeds.series, feeds.manifest),
-                                        f"{_landing_root(spark)}/series")
+    summary = landing_store(spark).write(landing.series_snapshots(feeds.series, feeds.manifest))
     listed = feeds.manifest.where(F.col("kind") == F.lit("series"))
     audit.append_to_log(audit.source_outcomes(listed, summary), _audit_log(spark))
     return landed
@@ -362,25 +361,28 @@ def series_as_strings(spark: SparkSession, root: str) -> DataFrame:
 
 # Snapshots and warehouse tables.
 
-def _landing_root(spark: SparkSession) -> str:
-    return f"{shared_dir(spark)}/bullion/landing"
+def landing_store(spark: SparkSession) -> snapshots.LandingStore:
+    """The session's landing snapshots, kept under the shared folder."""
+    return snapshots.LandingStore(spark, f"{shared_dir(spark)}/bullion/landing")
 
 
 def snapshot_write(spark: SparkSession, root: str) -> DataFrame:
     """Replace every listed source's landing snapshot; one row per written table."""
     feeds = Feeds(spark, root)
-    summary = landing.land_snapshots(feeds.bars, feeds.series, feeds.manifest, _landing_root(spark))
+    summary = landing.land_snapshots(feeds.bars, feeds.series, feeds.manifest, landing_store(spark))
     return summary.select("target_table", "source_id", "fetched_at", "rows")
 
 
 def snapshot_scan(spark: SparkSession, root: str, table: str = "gold_prices_api") -> DataFrame:
-    """Expose one landing table by name, landing its snapshot; unknown names list the available ones."""
+    """Expose one landing table by name, landing its snapshot; unknown names list the available ones.
+
+    The snapshot is registered in the catalog as ``landing.<table>``.
+    """
     feeds = Feeds(spark, root)
-    available = [r["target_table"] for r in
-                 landing.landed_tables(feeds.bars, feeds.series, feeds.manifest).select("target_table").collect()]
-    if table in available:
-        landing.land_one(feeds.bars, feeds.series, feeds.manifest, table, _landing_root(spark))
-    return snapshots.scan_snapshot(spark, table, available).select(*BAR_HISTORY_COLUMNS)
+    snapshots.require_table(table, landing.landed_tables(feeds.bars, feeds.series, feeds.manifest))
+    store = landing_store(spark)
+    landing.land_one(feeds.bars, feeds.series, feeds.manifest, table, store)
+    return store.register(table, "landing").select(*BAR_HISTORY_COLUMNS)
 
 
 def table_replace(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from bullion.operators.joins import lookup_join
 from bullion.schemas import BAR_HISTORY_COLUMNS
 from bullion.sources.bars import merge_bar_history
 from bullion.sources.series import ingest_macro_series
-from bullion.sources.snapshots import write_snapshots
+from bullion.sources.snapshots import LandingStore
 
 
 def bar_snapshots(bars: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -29,15 +29,14 @@ def series_snapshots(series: DataFrame, manifest: DataFrame) -> DataFrame:
     return lookup_join(landed, listed, "source_id", "left_semi")
 
 
-def land_snapshots(bars: DataFrame, series: DataFrame, manifest: DataFrame, root: str,
-                   namespace: str = "landing") -> DataFrame:
+def land_snapshots(bars: DataFrame, series: DataFrame, manifest: DataFrame, store: LandingStore) -> DataFrame:
     """Replace every listed source's snapshot; one summary row per written table.
 
     Sources without rows write nothing and keep any earlier snapshot;
     unlisted sources are ignored.
     """
-    b = write_snapshots(bar_snapshots(bars, manifest), f"{root}/bars", namespace)
-    s = write_snapshots(series_snapshots(series, manifest), f"{root}/series", namespace)
+    b = store.write(bar_snapshots(bars, manifest))
+    s = store.write(series_snapshots(series, manifest))
     return b.unionByName(s)
 
 
@@ -50,12 +49,12 @@ def landed_tables(bars: DataFrame, series: DataFrame, manifest: DataFrame) -> Da
     return manifest.select("target_table", "source_id", "kind").join(have, ["source_id", "kind"], "left_semi")
 
 
-def land_one(bars: DataFrame, series: DataFrame, manifest: DataFrame, table: str, root: str,
-             namespace: str = "landing") -> DataFrame:
+def land_one(bars: DataFrame, series: DataFrame, manifest: DataFrame, table: str,
+             store: LandingStore) -> DataFrame:
     """Land just the snapshot of ``table`` (its source's rows are read with a pushed-down filter)."""
     chosen = manifest.where(F.col("target_table") == F.lit(table))
+    # One manifest row per table name, so this brings back a source id or two.
     ids = [r["source_id"] for r in chosen.select("source_id").collect()]
-    b = write_snapshots(bar_snapshots(bars.where(F.col("source_id").isin(ids)), chosen), f"{root}/bars", namespace)
-    s = write_snapshots(series_snapshots(series.where(F.col("source_id").isin(ids)), chosen), f"{root}/series",
-                        namespace)
+    b = store.write(bar_snapshots(bars.where(F.col("source_id").isin(ids)), chosen))
+    s = store.write(series_snapshots(series.where(F.col("source_id").isin(ids)), chosen))
     return b.unionByName(s)

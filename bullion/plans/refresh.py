@@ -14,7 +14,7 @@ stop) leaves the same tables; only the audit log grows, by that run's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bullion.plans import checks
@@ -23,6 +23,7 @@ from bullion.plans import staging as stg
 from bullion.plans.marts import GoldModels
 from bullion.schemas import BAR_HISTORY
 from bullion.sources import snapshots
+from bullion.sources.snapshots import LandingStore
 from bullion.plans.landing import land_snapshots
 from bullion.sources.tables import Feeds
 
@@ -30,38 +31,33 @@ MART_ORDER = ("price_rate_correlation", "market_summary", "valuation_index", "ma
 SERIES_LANDED = "source_id string, period date, value double, ingested_at timestamp_ntz"
 
 
-def _landed(spark: SparkSession, table_of: dict[str, str], landed: set[str], sources, schema, namespace):
-    parts = [
-        spark.table(f"`{namespace}`.`{table_of[s]}`")
-        for s in sources if s in table_of and table_of[s] in landed
-    ]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _landed(store: LandingStore, manifest: DataFrame, landed: DataFrame, sources, schema) -> DataFrame:
+    """The snapshots this run landed for the named sources (a fixed, short list)."""
+    tables = (
+        manifest.where(F.col("source_id").isin(list(sources)))
+        .join(landed.select("target_table"), "target_table", "left_semi")
+        .select("target_table").distinct().collect()
+    )
+    return store.tables([r["target_table"] for r in tables], schema)
 
 
-def daily_refresh(feeds: Feeds, base: str, fail_on_error: bool = False,
-                  landing_ns: str = "landing", models_ns: str = "models") -> DataFrame:
+def daily_refresh(feeds: Feeds, base: str, fail_on_error: bool = False, models_ns: str = "models") -> DataFrame:
     """Run the whole refresh; returns (table_name, rows) for every table the run wrote."""
     spark = feeds.spark
     manifest = feeds.manifest
-    summary = land_snapshots(feeds.bars, feeds.series, manifest, f"{base}/landing", landing_ns)
-    landed_rows = {r["target_table"]: r["rows"] for r in summary.collect()}
+    store = LandingStore(spark, f"{base}/landing")
+    summary = land_snapshots(feeds.bars, feeds.series, manifest, store)
 
     append_to_log(source_outcomes(manifest, summary), f"{base}/audit_log")
 
-    table_of = {r["source_id"]: r["target_table"] for r in manifest.select("source_id", "target_table").collect()}
-    landed = set(landed_rows)
-    bars = _landed(spark, table_of, landed, stg.BAR_SOURCES, BAR_HISTORY, landing_ns)
-    series = _landed(spark, table_of, landed, stg.SERIES_SOURCES, SERIES_LANDED, landing_ns).select(
+    bars = _landed(store, manifest, summary, stg.BAR_SOURCES, BAR_HISTORY)
+    series = _landed(store, manifest, summary, stg.SERIES_SOURCES, SERIES_LANDED).select(
         "source_id", F.col("period").alias("period_date"), "value", "ingested_at"
     )
     models = GoldModels(spark, bars, series)
 
-    written: dict[str, int] = dict(landed_rows)
+    # Landed tables are counted on the executors; only the fixed model tables are counted here.
+    written: dict[str, int] = {}
     for name in GoldModels.STAGING + MART_ORDER:
         table = snapshots.replace_table(getattr(models, name), models_ns, name, f"{base}/models")
         models.use(name, table)
@@ -74,4 +70,5 @@ def daily_refresh(feeds: Feeds, base: str, fail_on_error: bool = False,
     report_rows = report_table.collect()
     written["quality_report"] = len(report_rows)
     checks.enforce(report_rows, fail_on_error)
-    return spark.createDataFrame(sorted(written.items()), "table_name string, rows bigint")
+    built = spark.createDataFrame(sorted(written.items()), "table_name string, rows bigint")
+    return summary.select(F.col("target_table").alias("table_name"), "rows").unionByName(built).orderBy("table_name")

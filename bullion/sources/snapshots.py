@@ -1,15 +1,20 @@
 """Landed snapshots and warehouse tables: written aside, then swapped in.
 
-A table name is a catalog table whose location is repointed, in one catalog
-operation, to a fully written version folder. Readers therefore see either
-the previous version or the new one, never a half-written folder, and a
-failed or empty write leaves the previous version in place.
+Readers see either the previous version of a table or the new one, never a
+half-written folder, and a failed or empty write leaves the previous version
+in place. Landing snapshots (one table per source, so thousands of them) are
+named through a pointer table appended once per run; the few warehouse
+tables are catalog tables whose location is repointed in one catalog call.
 """
 
 from __future__ import annotations
 
+import functools
+import json
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,48 +76,119 @@ def replace_table(df: DataFrame, namespace: str, table: str, root: str | None =
     return spark.table(f"{namespace}.{table}")
 
 
-def write_snapshots(df: DataFrame, root: str, namespace: str = "landing",
-                    fetched_col: str = "ingested_at") -> DataFrame:
-    """Write one snapshot per ``target_table`` in a single job, then swap each in.
+POINTERS = T.StructType([
+    T.StructField("target_table", T.StringType()),
+    T.StructField("version", T.StringType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("schema_json", T.StringType()),
+    T.StructField("source_id", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("rows", T.LongType()),
+])
 
-    ``df`` holds the new rows of every table with a ``target_table`` column.
-    All snapshots are written together, partitioned by table, into a fresh
-    version folder; each table that received rows is then repointed to its
-    folder. Tables with no rows keep their previous snapshot. Returns one row
-    per written table: target_table, source_id, fetched_at, rows.
-    """
-    spark = df.sparkSession
-    version = f"{root.rstrip('/')}/v={uuid.uuid4().hex}"
-    rows = df.where(F.col("target_table").isNotNull())
-    # Rebalance by table: adaptive execution gives each table's folder few files,
-    # splitting a table whose rows would overload one task.
-    rows.hint("rebalance", "target_table").write.mode("errorifexists").partitionBy("target_table").parquet(version)
-    written = spark.read.schema(rows.schema).parquet(version)
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
-    summary = written.groupBy("target_table").agg(
-        F.min("source_id").alias("source_id"),
-        F.max(fetched_col).alias("fetched_at"),
-        F.count(F.lit(1)).alias("rows"),
-        F.min(folder).alias("_folder"),
-    ).cache()
-    # One catalog call per landed table (a listing, not data): the rows stay on the executors.
-    ensure_namespace(spark, namespace)
-    existing = {t.name.lower() for t in spark.catalog.listTables(namespace)}
-    table_schema = T.StructType([f for f in rows.schema.fields if f.name != "target_table"])
-    for row in summary.select("target_table", "_folder").collect():
-        point_table(spark, namespace, row["target_table"], row["_folder"], existing, table_schema)
-    return summary.select("target_table", "source_id", "fetched_at", "rows")
 
+class LandingStore:
+    """Landing snapshots under one shared folder, named through a pointer table.
 
-def scan_snapshot(spark: SparkSession, table: str, landed: list[str], namespace: str = "landing") -> DataFrame:
-    """The landed rows of ``table``, matched exactly (case included) against ``landed``.
+    Each write puts the new rows of every table it touches into a fresh
+    version folder (partitioned by table, in one job), then appends one
+    pointer row per written table, (target_table, version, folder, ...), to
+    the store's pointer table in a second, small job. A table name reads the
+    folder of its newest pointer. The driver's work per run is constant, not
+    one catalog call per table, so thousands of sources land as cheaply as ten.
+
+    A failed or empty write appends no pointer, so readers keep the previous
+    snapshot; a half-written version folder is never pointed at.
+    """
 
-    A table that is not listed, or whose source landed no rows, raises an
-    error naming every available table instead of returning nothing.
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.pointer_path = f"{self.root}/_pointers"
+
+    def write(self, df: DataFrame, fetched_col: str = "ingested_at") -> DataFrame:
+        """Write one snapshot per ``target_table`` of ``df`` and point each name at it.
+
+        Returns one row per written table: target_table, source_id,
+        fetched_at (greatest ``fetched_col``), rows.
+        """
+        spark = self.spark
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        folder = f"{self.root}/v={version}"
+        rows = df.where(F.col("target_table").isNotNull())
+        # Rebalance by table: adaptive execution gives each table's folder few files,
+        # splitting a table whose rows would overload one task.
+        rows.hint("rebalance", "target_table").write.mode("errorifexists").partitionBy("target_table").parquet(folder)
+        schema = T.StructType([f for f in rows.schema.fields if f.name != "target_table"])
+        written = spark.read.schema(rows.schema).parquet(folder)
+        file_folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
+        pointers = written.groupBy("target_table").agg(
+            F.lit(version).alias("version"),
+            F.min(file_folder).alias("folder"),
+            F.lit(schema.json()).alias("schema_json"),
+            F.min("source_id").alias("source_id"),
+            F.max(fetched_col).cast("timestamp_ntz").alias("fetched_at"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        pointers.select(*POINTERS.fieldNames()).coalesce(1).write.mode("append").parquet(self.pointer_path)
+        return (
+            self._pointer_rows()
+            .where(F.col("version") == F.lit(version))
+            .select("target_table", "source_id", "fetched_at", "rows")
+        )
+
+    def _pointer_rows(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(POINTERS).parquet(self.pointer_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], POINTERS)
+
+    def current(self) -> DataFrame:
+        """The newest pointer of every landed table."""
+        newest = F.max_by(F.struct(*[c for c in POINTERS.fieldNames() if c != "target_table"]), F.col("version"))
+        return self._pointer_rows().groupBy("target_table").agg(newest.alias("p")).select("target_table", "p.*")
+
+    def _folders(self, names: list[str]) -> list[tuple[str, str, str]]:
+        chosen = self.current().where(F.col("target_table").isin(names))
+        return [(r["target_table"], r["folder"], r["schema_json"])
+                for r in chosen.select("target_table", "folder", "schema_json").collect()]
+
+    def table(self, name: str) -> DataFrame:
+        """The current snapshot of ``name``; MissingTable if it was never landed."""
+        found = self._folders([name])
+        if not found:
+            raise MissingTable(f"landing table {name!r} has no snapshot")
+        _, folder, schema_json = found[0]
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(schema_json))).parquet(folder)
+
+    def tables(self, names: list[str], schema) -> DataFrame:
+        """The current snapshots of ``names`` stacked (names never landed are skipped)."""
+        parts = [self.spark.read.schema(T.StructType.fromJson(json.loads(s))).parquet(f)
+                 for _, f, s in sorted(self._folders(names))]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return functools.reduce(lambda a, b: a.unionByName(b), parts)
+
+    def register(self, name: str, namespace: str = "landing") -> DataFrame:
+        """Make ``namespace.name`` a catalog table reading the current snapshot of ``name``."""
+        found = self._folders([name])
+        if not found:
+            raise MissingTable(f"landing table {name!r} has no snapshot")
+        _, folder, schema_json = found[0]
+        point_table(self.spark, namespace, name, folder, schema=T.StructType.fromJson(json.loads(schema_json)))
+        return self.spark.table(f"{_quote(namespace)}.{_quote(name)}")
+
+
+def require_table(table: str, available: DataFrame) -> None:
+    """Raise MissingTable naming every available table unless ``table`` is among them.
+
+    ``available`` has a ``target_table`` column; names match exactly, case
+    included. Only a missing name brings the list of names to the driver.
     """
-    if table not in landed:
-        raise MissingTable(f"landing table {table!r} is not available; available tables: {sorted(landed)}")
-    return spark.table(f"{_quote(namespace)}.{_quote(table)}")
+    if available.where(F.col("target_table") == F.lit(table)).limit(1).count():
+        return
+    names = sorted(r["target_table"] for r in available.select("target_table").distinct().collect())
+    raise MissingTable(f"landing table {table!r} is not available; available tables: {names}")
 
 
 def write_partitioned_by_month(df: DataFrame, path: str, month_col: str = "month") -> DataFrame:

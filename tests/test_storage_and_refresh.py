@@ -12,22 +12,44 @@ from bullion.sources.tables import Feeds
 
 
 def test_snapshot_swap_keeps_old_on_failure_and_empty(spark, scratch):
+    store = snapshots.LandingStore(spark, f"{scratch}/snap")
     first = spark.createDataFrame([("s", "t_keep", 1, dt.datetime(2026, 1, 1))],
                                   "source_id string, target_table string, v int, ingested_at timestamp_ntz")
-    snapshots.write_snapshots(first, f"{scratch}/snap", namespace="snap_test")
-    assert spark.table("snap_test.t_keep").count() == 1
+    summary = store.write(first).collect()
+    assert [(r.target_table, r.rows) for r in summary] == [("t_keep", 1)]
+    assert store.table("t_keep").count() == 1
     empty = first.where(F.lit(False))
-    snapshots.write_snapshots(empty, f"{scratch}/snap", namespace="snap_test")
-    assert spark.table("snap_test.t_keep").count() == 1
+    assert store.write(empty).count() == 0
+    assert store.table("t_keep").count() == 1
+    # The failure is made up for the test: every row raises while being written.
     failing = first.withColumn("v", F.raise_error(F.lit("made-up write failure")).cast("int"))
     with pytest.raises(Exception):
-        snapshots.write_snapshots(failing, f"{scratch}/snap", namespace="snap_test")
-    assert spark.table("snap_test.t_keep").collect()[0]["v"] == 1
-
-
-def test_scan_lists_available_tables(spark):
+        store.write(failing)
+    assert store.table("t_keep").collect()[0]["v"] == 1
+
+
+def test_newest_snapshot_wins_and_untouched_tables_keep_theirs(spark, scratch):
+    store = snapshots.LandingStore(spark, f"{scratch}/snap_versions")
+    schema = "source_id string, target_table string, v int, ingested_at timestamp_ntz"
+    t0 = dt.datetime(2026, 1, 1)
+    store.write(spark.createDataFrame([("a", "t_a", 1, t0), ("a", "t_a", 1, t0), ("b", "t_b", 2, t0)], schema))
+    store.write(spark.createDataFrame([("a", "t_a", 3, t0 + dt.timedelta(days=1))], schema))
+    assert [r.v for r in store.table("t_a").collect()] == [3]
+    assert [r.v for r in store.table("t_b").collect()] == [2]
+    both = store.tables(["t_a", "t_b", "t_never"], "source_id string, v int, ingested_at timestamp_ntz")
+    assert sorted(r.v for r in both.collect()) == [2, 3]
+    assert store.current().count() == 2
+    registered = store.register("t_b", "snap_versions_test")
+    assert spark.table("snap_versions_test.t_b").count() == registered.count() == 1
+    with pytest.raises(snapshots.MissingTable):
+        store.table("t_never")
+
+
+def test_missing_table_lists_available_tables(spark):
+    available = spark.createDataFrame([("t_a",), ("t_b",)], "target_table string")
+    snapshots.require_table("t_a", available)
     with pytest.raises(snapshots.MissingTable, match="t_a"):
-        snapshots.scan_snapshot(spark, "T_A", ["t_a", "t_b"])
+        snapshots.require_table("T_A", available)
 
 
 def test_replace_table_twice_leaves_the_same_rows(spark, scratch):
@@ -64,6 +86,7 @@ def test_refresh_is_repeatable_and_matches_the_jobs(spark, sf0001, scratch):
 
 def test_scan_job_lands_one_table_and_rejects_unknown_names(spark, sf0001):
     got = jobs.snapshot_scan(spark, sf0001, "gold_prices_api")
+    assert spark.table("landing.gold_prices_api").count() == got.count()
     assert got.count() == jobs.stg_prices(spark, sf0001).count() + got.where(
         F.col("Close").isNull() | F.isnan("Close")).count()
     with pytest.raises(snapshots.MissingTable, match="gold_prices_api"):
@@ -88,7 +111,7 @@ def test_landing_jobs_write_and_log(spark, sf0001):
     landed = jobs.ingest_macro_series(spark, sf0001)
     listed = Feeds(spark, sf0001).manifest.where("kind = 'series'").count()
     assert log_rows() - after_fetches == listed
-    assert spark.table("landing.gold_reserves_api").count() == landed.where(
+    assert jobs.landing_store(spark).table("gold_reserves_api").count() == landed.where(
         "target_table = 'gold_reserves_api'").count()
     raw = Feeds(spark, sf0001).bars
     assert jobs.ingest_daily_bars(spark, sf0001).count() == raw.count()
