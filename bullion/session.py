@@ -33,3 +33,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A folder path unique to one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/bullion/{job}/{uuid.uuid4().hex}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the caller wrote itself in this run.
+
+    Goes through the Hadoop file system of ``path``, so it works on any
+    shared store the session can write to. Callers pass only folders they
+    created under a fresh unique name, never a path from an argument or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

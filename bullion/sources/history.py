@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from bullion.functions.dates import bar_day
 from bullion.schemas import BAR_HISTORY, BAR_HISTORY_COLUMNS
+from bullion.session import remove_own_folder
 
 PARTITIONS = ["bucket"]
 BUCKETS = 64
@@ -108,6 +109,9 @@ class BarHistoryStore:
             .partitionBy(*PARTITIONS)
             .parquet(self.history_path)
         )
+        # The staged copies are spent once the buckets are overwritten.
+        remove_own_folder(self.spark, staged)
+        remove_own_folder(self.spark, staged_new)
 
     def apply_new_fetches(self, bars: DataFrame, run: str | None = None) -> int:
         """Upsert the fetches of ``bars`` not yet in the ledger; returns how many were applied.
@@ -123,11 +127,11 @@ class BarHistoryStore:
         pending.write.mode("errorifexists").parquet(pending_path)
         pending = self.spark.read.parquet(pending_path)
         count = pending.count()
-        if count == 0:
-            return 0
-        rows = bars.join(pending, ["source_id", "ingested_at"], "left_semi")
-        self.upsert(rows, f"run-{run}", whole_fetches=True)
-        pending.withColumn("applied_by", F.lit(run)).select(*LEDGER.fieldNames()).write.mode("append").parquet(
-            self.ledger_path
-        )
+        if count:
+            rows = bars.join(pending, ["source_id", "ingested_at"], "left_semi")
+            self.upsert(rows, f"run-{run}", whole_fetches=True)
+            pending.withColumn("applied_by", F.lit(run)).select(*LEDGER.fieldNames()).write.mode("append").parquet(
+                self.ledger_path
+            )
+        remove_own_folder(self.spark, pending_path)
         return count

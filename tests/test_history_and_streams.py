@@ -1,5 +1,7 @@
 """Incremental upserts and streaming merges end equal to the batch merge."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ def test_any_cut_gives_the_full_merge(spark, raw, scratch, fraction):
     assert same_rows(store.read(), merge_bar_history(raw))
     assert store.apply_new_fetches(raw) == 0
     assert same_rows(store.read(), merge_bar_history(raw))
+    # Staged copies are removed once applied, so the store does not grow with every run.
+    staging = os.path.join(scratch, "store", "staging")
+    assert not os.path.exists(staging) or os.listdir(staging) == []
 
 
 def test_replayed_upsert_changes_nothing(spark, raw, scratch):
