@@ -131,20 +131,41 @@ def check_unique(models: Models, rules=UNIQUE_RULES) -> DataFrame:
     return _union(parts)
 
 
+def _counted_rules(models: Models) -> DataFrame:
+    """Not-null and range rules, counted with one aggregate per model.
+
+    Rules on the same model share one pass over it, so each model is built
+    once for all of its counting rules.
+    """
+    by_model: dict[str, list] = {}
+    for model, column in NOT_NULL_RULES:
+        by_model.setdefault(model, []).append(("not_null", column, F.col(column).isNull()))
+    for model, column, lo, hi in RANGE_RULES:
+        by_model.setdefault(model, []).append(("accepted_range", column, _out_of_range(column, lo, hi)))
+    parts = []
+    for model, rules in by_model.items():
+        agg = models(model).agg(*[F.count_if(bad).alias(f"_r{i}") for i, (_, _, bad) in enumerate(rules)])
+        rows = F.array(*[
+            F.struct(F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check"),
+                     F.col(f"_r{i}").alias("failures"))
+            for i, (check, column, _) in enumerate(rules)
+        ])
+        parts.append(agg.select(F.explode(rows).alias("r")).select("r.*"))
+    return _union(parts)
+
+
 def quality_report(models: Models) -> DataFrame:
     """All checks, one row per rule: failures and whether the rule passed.
 
     For uniqueness rules the failures are the number of distinct duplicated
     values. Every rule reports, even on an empty model.
     """
-    not_null = check_not_null(models).withColumn("check", F.lit("not_null"))
     unique_parts = []
     for model, column in UNIQUE_RULES:
         agg = _duplicates(models(model), column).agg(F.count(F.lit(1)).alias(column))
         unique_parts.append(_rules_as_rows(agg, model, [column]))
     unique = _union(unique_parts).withColumn("check", F.lit("unique"))
-    ranges = check_range(models).withColumn("check", F.lit("accepted_range"))
-    report = not_null.unionByName(unique).unionByName(ranges)
+    report = _counted_rules(models).unionByName(unique)
     return report.select("model", "column_name", "check", "failures", (F.col("failures") == 0).alias("passed"))
 
 
