@@ -165,11 +165,17 @@ def mining_vs_price(mining: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def latest_value(df: DataFrame, order_col: str, value_col: str, out: str) -> DataFrame:
-    """One row: the value at the greatest ``order_col`` among rows where it is non-NULL, else 0."""
-    v = F.col(value_col)
-    best = F.max(F.when(v.isNotNull(), F.struct(F.col(order_col).alias("o"), v.alias("v"))))
-    return df.agg(F.coalesce(best["v"], F.lit(0.0)).alias(out))
+def latest_values(df: DataFrame, order_col: str, outputs: dict[str, str]) -> DataFrame:
+    """One row: for each value column, its value at the greatest ``order_col`` among rows
+    where it is non-NULL, else 0. Each column is taken independently, in one pass over ``df``.
+
+    ``outputs`` maps value columns to output names.
+    """
+    def best(value_col: str):
+        v = F.col(value_col)
+        return F.max(F.when(v.isNotNull(), F.struct(F.col(order_col).alias("o"), v.alias("v"))))["v"]
+
+    return df.agg(*[F.coalesce(best(c), F.lit(0.0)).alias(out) for c, out in outputs.items()])
 
 
 def latest_price_change(prices: DataFrame) -> DataFrame:
@@ -202,9 +208,9 @@ def kpi_snapshot(prices: DataFrame, summary: DataFrame, valuation: DataFrame) ->
     """The headline numbers, each taken independently from the unfiltered tables."""
     parts = [
         latest_price_change(prices),
-        latest_value(summary, "month", "rolling_corr_12m", "latest_correlation"),
-        latest_value(valuation, "month", "valuation_score", "latest_score"),
-        latest_value(summary, "month", "total_gold_reserves_tonnes", "latest_reserves"),
+        latest_values(summary, "month", {"rolling_corr_12m": "latest_correlation",
+                                         "total_gold_reserves_tonnes": "latest_reserves"}),
+        latest_values(valuation, "month", {"valuation_score": "latest_score"}),
     ]
     out = parts[0]
     for p in parts[1:]:
