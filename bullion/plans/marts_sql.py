@@ -92,7 +92,7 @@ MARKET_SUMMARY = "WITH " + STAGING + """
 SELECT * FROM summary
 """
 
-VALUATION_INDEX = "WITH " + STAGING + """,
+VALUATION = """,
 kept AS (
   SELECT *, CASE WHEN avg_fx_usd_eur = 0 THEN NULL ELSE 1.0 / avg_fx_usd_eur END AS e
   FROM summary
@@ -108,15 +108,68 @@ scored AS (
          + 0.3 * CASE WHEN e IS NULL OR hi_e = lo_e THEN 0.5 ELSE (e - lo_e) / (hi_e - lo_e) END
          + 0.3 * (1 - rolling_corr_12m) / 2) AS valuation_score
   FROM kept, bounds
-)
-SELECT month, avg_gold_price_usd, valuation_score FROM scored
-WHERE valuation_score IS NOT NULL AND NOT isnan(valuation_score)
+),
+valuation AS (
+  SELECT month, avg_gold_price_usd, valuation_score FROM scored
+  WHERE valuation_score IS NOT NULL AND NOT isnan(valuation_score)
+)"""
+
+VALUATION_INDEX = "WITH " + STAGING + VALUATION + """
+SELECT * FROM valuation
+"""
+
+# Headline numbers: the last two prices in (date, price) order, and the latest
+# non-NULL value of each other metric, each 0 when there is none.
+KPI = """,
+last_two AS (
+  SELECT price_usd_per_oz AS p,
+         row_number() OVER (ORDER BY price_date DESC, price_usd_per_oz DESC) AS rn
+  FROM stg_prices
+),
+price AS (
+  SELECT max(CASE WHEN rn = 1 THEN p END) AS last_p, max(CASE WHEN rn = 2 THEN p END) AS prev_p,
+         count(*) AS n
+  FROM last_two WHERE rn <= 2
+),
+kpi AS (
+  SELECT coalesce(last_p, 0.0) AS latest_price,
+         CASE WHEN n < 2 THEN 0.0 WHEN prev_p = 0 THEN NULL ELSE 100.0 * (last_p - prev_p) / prev_p END
+           AS change_pct,
+         coalesce((SELECT rolling_corr_12m FROM summary WHERE rolling_corr_12m IS NOT NULL
+                   ORDER BY month DESC LIMIT 1), 0.0) AS latest_correlation,
+         coalesce((SELECT valuation_score FROM valuation ORDER BY month DESC LIMIT 1), 0.0) AS latest_score,
+         coalesce((SELECT total_gold_reserves_tonnes FROM summary WHERE total_gold_reserves_tonnes IS NOT NULL
+                   ORDER BY month DESC LIMIT 1), 0.0) AS latest_reserves
+  FROM price
+)"""
+
+KPI_SNAPSHOT = "WITH " + STAGING + VALUATION + KPI + """
+SELECT * FROM kpi
+"""
+
+
+def _text(value: str, decimals: int, separators: bool) -> str:
+    """Display text rounded half away from zero on the decimal value; NULL stays NULL."""
+    spec = ("," if separators else "") + f".{decimals}f"
+    rounded = f"CAST(round(CAST({value} AS DECIMAL(38, 10)), {decimals}) AS DOUBLE)"
+    return f"CASE WHEN {value} IS NULL THEN NULL ELSE format('{{:{spec}}}', {rounded}) END"
+
+
+KPI_LABELS = "WITH " + STAGING + VALUATION + KPI + f"""
+SELECT '$' || {_text("latest_price", 2, True)} AS price_text,
+       {_text("change_pct", 1, False)} || '%' AS change_text,
+       {_text("latest_correlation", 2, False)} AS correlation_text,
+       {_text("latest_score", 1, False)} AS score_text,
+       {_text("latest_reserves", 0, True)} AS reserves_text
+FROM kpi
 """
 
 STATEMENTS = {
     "price_rate_correlation": PRICE_RATE_CORRELATION,
     "market_summary": MARKET_SUMMARY,
     "valuation_index": VALUATION_INDEX,
+    "kpi_snapshot": KPI_SNAPSHOT,
+    "kpi_labels": KPI_LABELS,
 }
 
 # Bar-based staging models and the driver table.
