@@ -8,11 +8,12 @@ plans with a second engine.
 
 from __future__ import annotations
 
-from bullion.plans import audit_sql, instruments_sql, marts_sql
+from bullion.plans import audit_sql, checks_sql, instruments_sql, marts_sql
 
 
 def all_sql() -> dict[str, str]:
     out = dict(marts_sql.STATEMENTS)
     out.update(instruments_sql.STATEMENTS)
     out.update(audit_sql.STATEMENTS)
+    out.update(checks_sql.STATEMENTS)
     return out

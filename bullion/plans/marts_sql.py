@@ -222,6 +222,14 @@ kept AS (
 )"""
 
 
+# Quarterly demand: a repeatable fill per quarter that has a price.
+DEMAND = """
+SELECT q AS quarter_date, 'Total Demand' AS demand_category,
+       1100 + 100 * CAST(('0x' || substr(md5('42|' || strftime(q, '%Y-%m-%d')), 1, 8)) AS BIGINT)
+             / CAST(4294967296 AS DOUBLE) AS demand_tonnes
+FROM (SELECT DISTINCT CAST(date_trunc('quarter', price_date) AS DATE) AS q FROM stg_prices)"""
+
+
 def _select(body: str) -> str:
     return "WITH " + DRIVERS + "\n" + body
 
@@ -238,11 +246,7 @@ STATEMENTS.update({
     "stg_sp500": _select("SELECT * FROM stg_sp500"),
     "stg_yield_10y": _select("SELECT * FROM stg_yield_10y"),
     "stg_etf_flows": _select("SELECT * FROM stg_etf_flows"),
-    "stg_demand": _select("""
-SELECT q AS quarter_date, 'Total Demand' AS demand_category,
-       1100 + 100 * CAST(('0x' || substr(md5('42|' || strftime(q, '%Y-%m-%d')), 1, 8)) AS BIGINT)
-             / CAST(4294967296 AS DOUBLE) AS demand_tonnes
-FROM (SELECT DISTINCT CAST(date_trunc('quarter', price_date) AS DATE) AS q FROM stg_prices)"""),
+    "stg_demand": _select(DEMAND),
     "market_drivers": _select("SELECT * FROM drivers"),
     "mining_vs_price": _select("SELECT * FROM mining_price"),
     "rolling_moments": _select("""
