@@ -14,7 +14,7 @@ stop) leaves the same tables; only the audit log grows, by that run's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bullion.plans import checks
@@ -59,9 +59,12 @@ def daily_refresh(feeds: Feeds, base: str, fail_on_error: bool = False, models_n
     # Landed tables are counted on the executors; only the fixed model tables are counted here.
     written: dict[str, int] = {}
     for name in GoldModels.STAGING + MART_ORDER:
-        table = snapshots.replace_table(getattr(models, name), models_ns, name, f"{base}/models")
+        # The row count is observed while the table is written, not by reading it back.
+        rows = Observation(f"rows_{name}")
+        counted = getattr(models, name).observe(rows, F.count(F.lit(1)).alias("n"))
+        table = snapshots.replace_table(counted, models_ns, name, f"{base}/models")
         models.use(name, table)
-        written[name] = table.count()
+        written[name] = rows.get["n"]
         if name == "market_summary":
             snapshots.write_partitioned_by_month(table, f"{base}/market_summary_by_month")
 
