@@ -30,6 +30,7 @@ STORED = T.StructType(
     list(BAR_HISTORY.fields)
     + [T.StructField("_batch", T.StringType()), T.StructField("bucket", T.IntegerType())]
 )
+STORED_BY_YEAR = T.StructType(list(STORED.fields) + [T.StructField("bar_year", T.IntegerType())])
 LEDGER = T.StructType([
     T.StructField("source_id", T.StringType()),
     T.StructField("ingested_at", T.TimestampNTZType()),
@@ -40,24 +41,32 @@ LEDGER = T.StructType([
 class BarHistoryStore:
     """Merged bar history under ``path``: ``history/`` partitions and an ``applied/`` ledger."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS, by_year: bool = False):
+        """``by_year`` adds a second partition level, the bar's year, under each bucket.
+
+        A fetch then rewrites only the (bucket, year) folders its days fall in,
+        so a recent-window fetch leaves older years untouched; use it when the
+        history is large enough that a bucket holds many files per year.
+        """
         self.spark = spark
         self.path = path.rstrip("/")
         self.buckets = buckets
+        self.partitions = [*PARTITIONS, "bar_year"] if by_year else list(PARTITIONS)
+        self.schema = STORED_BY_YEAR if by_year else STORED
         self.history_path = f"{self.path}/history"
         self.ledger_path = f"{self.path}/applied"
 
     def _exists(self, path: str) -> bool:
         try:
-            self.spark.read.schema(STORED if path == self.history_path else LEDGER).parquet(path).limit(0).collect()
+            self.spark.read.schema(self.schema if path == self.history_path else LEDGER).parquet(path).limit(0).collect()
             return True
         except Exception:
             return False
 
     def stored(self) -> DataFrame:
         if not self._exists(self.history_path):
-            return self.spark.createDataFrame([], STORED)
-        return self.spark.read.schema(STORED).parquet(self.history_path)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.history_path)
 
     def read(self) -> DataFrame:
         """The merged history with the bar_history_merge columns."""
@@ -83,12 +92,16 @@ class BarHistoryStore:
         ).withColumn("_batch", F.lit(batch)).withColumn(
             "bucket", F.pmod(F.xxhash64("source_id"), F.lit(self.buckets)).cast("int")
         )
+        if "bar_year" in self.partitions:
+            # Bars without a day share year 0, so their folder is matched like any other.
+            new = new.withColumn("bar_year", F.coalesce(F.year("day"), F.lit(0)))
         staged_new = f"{self.path}/staging/{uuid.uuid4().hex}"
         new.write.mode("errorifexists").parquet(staged_new)
         new = self.spark.read.schema(new.schema).parquet(staged_new)
 
-        touched = new.select(*PARTITIONS).distinct()
-        stored = self.stored().join(touched, PARTITIONS, "left_semi")
+        partitions = self.partitions
+        touched = new.select(*partitions).distinct()
+        stored = self.stored().join(touched, partitions, "left_semi")
         if whole_fetches:
             stored = stored.join(new.select("source_id", "ingested_at").distinct(),
                                  ["source_id", "ingested_at"], "left_anti")
@@ -100,13 +113,13 @@ class BarHistoryStore:
             "_latest"
         )
         staged = f"{self.path}/staging/{uuid.uuid4().hex}"
-        merged.hint("rebalance", *PARTITIONS).write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(staged)
+        merged.hint("rebalance", *partitions).write.mode("errorifexists").partitionBy(*partitions).parquet(staged)
         (
-            self.spark.read.schema(STORED).parquet(staged)
-            .hint("rebalance", *PARTITIONS)
+            self.spark.read.schema(self.schema).parquet(staged)
+            .hint("rebalance", *partitions)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITIONS)
+            .partitionBy(*partitions)
             .parquet(self.history_path)
         )
         # The staged copies are spent once the buckets are overwritten.

@@ -71,3 +71,15 @@ def test_stream_health_matches_batch(spark, sf0001, scratch):
     log = spark.read.schema(INGEST_LOG).parquet(f"{sf0001}/ingest_log.parquet")
     expected = log_summary(log).select("source_id", "attempts", "failures", "last_success", "last_status")
     assert same_rows(table.read(), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_year_partitioned_store_gives_the_full_merge(spark, scratch, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    bars = spark.read.schema(PRICE_BARS).parquet(f"{root}/price_bars.parquet")
+    lo, hi = bars.agg(F.min("ingested_at"), F.max("ingested_at")).collect()[0]
+    store = BarHistoryStore(spark, f"{scratch}/by_year", buckets=4, by_year=True)
+    store.apply_new_fetches(bars.where(F.col("ingested_at") <= F.lit(lo + (hi - lo) / 2)))
+    store.apply_new_fetches(bars)
+    assert same_rows(store.read(), merge_bar_history(bars))
+    assert "bar_year" in store.stored().columns
