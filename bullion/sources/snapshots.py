@@ -130,10 +130,12 @@ class LandingStore:
             F.max(fetched_col).cast("timestamp_ntz").alias("fetched_at"),
             F.count(F.lit(1)).alias("rows"),
         )
-        pointers.select(*POINTERS.fieldNames()).coalesce(1).write.mode("append").parquet(self.pointer_path)
+        # Each run's pointers go to their own version folder, so a run reads back only its own.
+        run_pointers = f"{self.pointer_path}/version={version}"
+        data_fields = [c for c in POINTERS.fieldNames() if c != "version"]
+        pointers.select(*data_fields).coalesce(1).write.mode("errorifexists").parquet(run_pointers)
         return (
-            self._pointer_rows()
-            .where(F.col("version") == F.lit(version))
+            self.spark.read.schema(T.StructType([POINTERS[c] for c in data_fields])).parquet(run_pointers)
             .select("target_table", "source_id", "fetched_at", "rows")
         )
 
