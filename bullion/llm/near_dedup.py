@@ -110,31 +110,39 @@ def band_rows(sketches: DataFrame) -> DataFrame:
     return sketches.select("doc_id", "registers").mapInArrow(cut, "key long, doc_id long")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full sets share ``percent`` of their union or more."""
+def shared_enough(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share ``percent`` of their union or more."""
+    # Of two sets in a row, sorted, each shared shingle makes one pair of equal neighbours.
+    both = np.concatenate([one, other])
+    both.sort(kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def full_sets(docs: DataFrame, needed: DataFrame, words: int) -> DataFrame:
+    """doc_id and all shingles of the documents that ``needed`` names."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(text.as_py(), words).tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _binary(found)], ["doc_id", "shingles"])
 
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = texts.join(needed.select("doc_id").distinct(), "doc_id", "left_semi")
+    return written(texts.mapInArrow(sets, "doc_id long, shingles binary"), "near-sets")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose full sets share ``percent`` of their union or more."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for one, other in zip(batch.column("one"), batch.column("other")):
-                one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
-                union = len(one) + len(other)
-                # Of two sorted sets in a row, each shared shingle makes one pair of equal neighbours.
-                both = np.concatenate([one, other])
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * shared >= percent * (union - shared))
+            sets = zip(batch.column("one"), batch.column("other"))
+            linked = [shared_enough(*(np.frombuffer(x.as_buffer(), np.uint64) for x in two), percent) for two in sets]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     pairs = written(pairs, "near-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(needed, "doc_id", "left_semi")
-    full = written(texts.mapInArrow(sets, "doc_id long, shingles binary"), "near-sets")
+    full = full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words)
     left = full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one"))
     right = full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other"))
     return written(pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long"), "near-links")
@@ -156,58 +164,98 @@ def hopeful(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").mapInArrow(judge, "a long, b long").distinct()
 
 
-def remaining_pairs(rows: DataFrame, sketches: DataFrame, least: float, block: int = 1000) -> DataFrame:
-    """All hopeful pairs of documents that share a band but aren't yet in one component.
+GROUP = ["key", "low", "high"]
+
+
+def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tuple]]]:
+    """Rows in a row with equal ``GROUP`` columns, which come first."""
+    current, rows = None, []
+    for batch in batches:
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            if row[:3] != current:
+                if len(rows) > 1:
+                    yield current, rows
+                current, rows = row[:3], []
+            rows.append(row[3:])
+    if len(rows) > 1:
+        yield current, rows
+
 
-    ``rows`` has key, doc_id and component. Documents that share a key meet in blocks of about
-    ``block``, so that no group is held as a whole, and a pair is given by its first band only.
+def open_blocks(rows: DataFrame, sketches: DataFrame, least: float, block: int) -> DataFrame:
+    """Which documents still have to meet: ``GROUP``, doc_id, component and whether of the first block.
+
+    ``rows`` has key, doc_id and component. Where documents of different components share a key, they
+    are dealt into blocks of about ``block``, and each two blocks make a group. A document stays in a
+    group only if its sketch gives hope of a link there that no earlier band of the two has given.
     """
-    open_keys = rows.groupBy("key").agg(
+    spread = rows.groupBy("key").agg(
         F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n")
     )
-    open_keys = open_keys.where("least < most").selectExpr("key", f"cast(ceil(n / {block}) as int) blocks")
-    dealt = rows.join(open_keys, "key").withColumn("own", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
-    dealt = dealt.withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
-    dealt = dealt.selectExpr(
-        "key", "least(own, with) low", "greatest(own, with) high", "own = least(own, with) first", "doc_id", "component"
+    spread = spread.where("least < most").selectExpr("key", f"cast(ceil(n / {block}) as int) blocks")
+    dealt = rows.join(spread, "key").withColumn("own", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
+    dealt = dealt.withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)"))).selectExpr(
+        "key", "least(own, with) low", "greatest(own, with) high", "own <= with first", "doc_id", "component"
     )
-    dealt = dealt.join(sketches.select("doc_id", "registers"), "doc_id")
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, current = [], None
-        for batch in batches:
-            for row in zip(*(batch.column(name).to_pylist() for name in batch.schema.names)):
-                if row[:3] != current:
-                    yield from compared(group, current)
-                    group, current = [], row[:3]
-                group.append(row[3:])
-        yield from compared(group, current)
-
-    def compared(group: list, key: tuple | None) -> Iterator[pa.RecordBatch]:
-        if len(group) < 2:
-            return
-        first, ids, component = (np.array([row[i] for row in group]) for i in range(3))
-        registers = np.frombuffer(b"".join(row[3] for row in group), np.uint16).reshape(-1, BUCKETS)
-        bands = registers.view(np.uint64)
-        same_block, found = key[1] == key[2], []
-        shared = np.flatnonzero((bands == bands[0]).all(axis=0) & (bands[0] != 0))
-        if not len(shared):  # two bands met under one key by chance
-            return
-        own_band = int(shared[0])
-        for i in range(len(group)):
-            if not same_block and not first[i]:
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, group in by_group(batches):
+            registers = np.frombuffer(b"".join(row[3] for row in group), np.uint16).reshape(-1, BUCKETS)
+            component, bands = np.array([row[2] for row in group]), registers.view(np.uint64)
+            shared = np.flatnonzero((bands == bands[0]).all(axis=0) & (bands[0] != 0))
+            if not len(shared):  # two bands met under one key by chance
                 continue
-            at = np.flatnonzero((component != component[i]) & ((ids > ids[i]) if same_block else ~first))
-            at = at[similarity(registers[i], registers[at]) >= least]
-            equal = (bands[at, : own_band + 1] == bands[i, : own_band + 1]) & (bands[i, : own_band + 1] != 0)
-            at = at[equal.argmax(axis=1) == own_band]
-            found += [(min(ids[i], j), max(ids[i], j)) for j in ids[at]]
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
-
-    order = ["key", "low", "high"]
-    columns = dealt.select(*order, "first", "doc_id", "component", "registers")
-    return columns.repartition(*order).sortWithinPartitions(*order).mapInArrow(meet, "a long, b long").distinct()
+            hope = np.zeros(len(group), bool)
+            for i in range(len(group)):
+                at = i + 1 + np.flatnonzero(component[i + 1 :] != component[i])
+                at = at[similarity(registers[i], registers[at]) >= least]
+                equal = (bands[at, : shared[0] + 1] == bands[i, : shared[0] + 1]) & (bands[i, : shared[0] + 1] != 0)
+                at = at[equal.argmax(axis=1) == shared[0]]
+                hope[at] = True
+                hope[i] |= len(at) > 0
+            left = [(*key, *row[:3]) for row, stays in zip(group, hope) if stays]
+            if left:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*left), types)], names)
+
+    names = [*GROUP, "first", "doc_id", "component"]
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int64()]
+    dealt = dealt.join(sketches.select("doc_id", "registers"), "doc_id").select(*names, "registers")
+    schema = "key long, low int, high int, first boolean, doc_id long, component long"
+    return dealt.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(sift, schema)
+
+
+def remaining_links(
+    rows: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int, least: float, block: int = 500
+) -> DataFrame:
+    """Links (a, b) that join the components of documents which share a band but no component yet.
+
+    Full sets are compared within groups of bounded size. A link is left out only if others of its
+    group already join the two documents.
+    """
+    left = written(open_blocks(rows, sketches, least, block), "near-open")
+    sets = full_sets(docs, left, words)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, group in by_group(batches):
+            first, ids = np.array([row[0] for row in group]), [row[1] for row in group]
+            component = np.array([row[2] for row in group])
+            sets = [np.frombuffer(row[3], np.uint64) for row in group]
+            sizes, links = np.array([len(s) for s in sets]), []
+            for i in range(len(group)):
+                apart = component != component[i]
+                apart[: i + 1] = False
+                if key[1] != key[2]:
+                    apart &= first != first[i]
+                apart &= 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+                for j in np.flatnonzero(apart):
+                    if component[j] != component[i] and shared_enough(sets[i], sets[j], percent):
+                        links.append((ids[i], ids[j]))
+                        component[component == component[j]] = component[i]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
+
+    met = left.join(sets, "doc_id").select(*GROUP, "first", "doc_id", "component", "shingles")
+    met = met.repartition(*GROUP).sortWithinPartitions(*GROUP)
+    return written(met.mapInArrow(join, "a long, b long"), "near-links")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -233,7 +281,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = links.union(confirmed(hopeful(stars, firsts, least), docs, words, percent))
     found = components(links).withColumnRenamed("node", "doc_id")
     labelled = rows.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    rest = confirmed(remaining_pairs(labelled, firsts, least), docs, words, percent)
+    rest = remaining_links(labelled, firsts, docs, words, percent, least)
     chains = found.select(F.col("component").alias("a"), F.col("doc_id").alias("b"))
     found = components(chains.union(rest)).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
