@@ -280,9 +280,12 @@ def check_range(spark: SparkSession, root: str) -> DataFrame:
     return checks.check_range(_models(spark, root, materialize=True).table)
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """All data checks with pass state."""
-    return checks.quality_report(_models(spark, root, materialize=True).table)
+def quality_report(spark: SparkSession, root: str, fail_on_error: bool = False) -> DataFrame:
+    """All data checks with pass state; raises ChecksFailed if asked to and any rule failed."""
+    report = checks.quality_report(_models(spark, root, materialize=True).table)
+    if fail_on_error:
+        checks.enforce(report.collect(), fail_on_error)
+    return report
 
 
 # Landing audit.
@@ -382,7 +385,8 @@ def snapshot_scan(spark: SparkSession, root: str, table: str = "gold_prices_api"
     snapshots.require_table(table, landing.landed_tables(feeds.bars, feeds.series, feeds.manifest))
     store = landing_store(spark)
     landing.land_one(feeds.bars, feeds.series, feeds.manifest, table, store)
-    return store.register(table, "landing").select(*BAR_HISTORY_COLUMNS)
+    landed = store.register(table, "landing")
+    return landed.select(*BAR_HISTORY_COLUMNS) if set(BAR_HISTORY_COLUMNS) <= set(landed.columns) else landed
 
 
 def table_replace(spark: SparkSession, root: str) -> DataFrame:
@@ -452,4 +456,4 @@ def workbook_load_report(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, root: str, fail_on_error: bool = False) -> DataFrame:
     """Land every source, log, rebuild, write and check; one row per written table."""
-    return refresh.daily_refresh(Feeds(spark, root), f"{shared_dir(spark)}/bullion/refresh", fail_on_error)
+    return refresh.daily_refresh(Feeds(spark, root), f"{shared_dir(spark)}/bullion", fail_on_error)

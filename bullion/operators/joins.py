@@ -7,28 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are broadcast; beyond it the join is a
-# shuffle join whose skewed partitions adaptive execution splits.
-BROADCAST_ROW_LIMIT = 2_000_000
 
+def lookup_join(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join a lookup table onto a large one.
 
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join a lookup table onto a large one without sending a hot key to one task.
-
-    The lookup side is broadcast only after counting it (at most
-    ``max_broadcast_rows + 1`` rows are read for the check). A larger lookup
-    falls back to a shuffle join; adaptive execution's skew-join handling then
-    splits the partition that a hot key would otherwise overload.
+    Spark broadcasts the lookup side if its size in bytes allows it; otherwise both
+    are shuffled, and adaptive execution splits the partition of a hot key.
     """
-    n = small.limit(max_broadcast_rows + 1).count()
-    if n <= max_broadcast_rows:
-        return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bullion.functions.numeric import clamp_unit
 
 ROLLING_ROWS = 12
+ROUNDING = 1e-12
 
 
 def row_frame(order_col: str, keys: Sequence[str] = (), rows: int = ROLLING_ROWS) -> WindowSpec:
@@ -44,8 +45,14 @@ def rolling_pearson(df: DataFrame, x: str, y: str, order_col: str, out: str = "c
     Computed from centred moments (covariance over the product of standard
     deviations), which avoids the cancellation of raw power sums. It is NULL
     when the frame has one row or either side has zero variance, never an
-    error, and is clamped to [-1, 1] against rounding.
+    error, and is clamped to [-1, 1] against rounding. A deviation that is no
+    more than the rounding of the side's own mean counts as zero.
     """
     w = row_frame(order_col, keys, rows)
-    r = F.try_divide(F.covar_pop(x, y).over(w), F.stddev_pop(x).over(w) * F.stddev_pop(y).over(w))
+
+    def deviation(side: str):
+        found = F.stddev_pop(side).over(w)
+        return F.when(found > ROUNDING * F.abs(F.avg(side).over(w)), found)
+
+    r = F.try_divide(F.covar_pop(x, y).over(w), deviation(x) * deviation(y))
     return df.withColumn(out, clamp_unit(r))

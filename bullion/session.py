@@ -5,7 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+# The folder chosen for each application that names none, so that every call returns the same one.
+_own_folders: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -17,8 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
     would not survive the loss of an executor.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    application = spark.sparkContext.applicationId
+    path = path or _own_folders.get(application) or spark.sparkContext.getCheckpointDir()
     if not path:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -27,6 +31,7 @@ def shared_dir(spark: SparkSession) -> str:
             )
         path = tempfile.mkdtemp(prefix="bullion-")
         spark.sparkContext.setCheckpointDir(path)
+    _own_folders[application] = path
     return path.rstrip("/")
 
 
@@ -35,6 +40,20 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/bullion/{job}/{uuid.uuid4().hex}"
 
 
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there.
+
+    Any other failure to read is raised: taking it for an empty table would let
+    the next write replace what is stored.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that the caller wrote itself in this run.
 

@@ -1,15 +1,13 @@
 """A stored, merged bar history that new fetches are upserted into.
 
-The history is Parquet partitioned by a fixed number of hash buckets of
-source_id. A merged history holds one row per bar day per source, so it is
-small per source however often the source is fetched; bucketing keeps the
-number of folders fixed as sources grow, instead of one folder per source
-and year. An upsert rewrites only the buckets the new rows touch: it
-combines their stored rows with the new rows, keeps for every (source, day)
-the rows of the latest fetch, writes the result aside, and then overwrites
-just those buckets. A ledger records which fetches each source has had applied, so
-a rerun skips them; replaying an upsert is harmless either way, because the
-rows a replay brings replace the copies it left the first time.
+The history is Parquet in a fixed number of hash buckets of source_id, each
+bucket also split by bar year if the store was created so. An upsert rewrites
+only the parts the new rows touch: it combines their stored rows with the new
+ones, keeps for every (source, day) the rows of the latest fetch, writes the
+result into a new folder, and then appends one pointer row for each part. Readers
+take each part's newest folder, so a stop at any moment leaves a whole history.
+A ledger holds the row count and checksum of every fetch applied: a rerun skips
+those, unless more of their rows have arrived since.
 """
 
 from __future__ import annotations
@@ -22,129 +20,109 @@ from pyspark.sql import types as T
 
 from bullion.functions.dates import bar_day
 from bullion.schemas import BAR_HISTORY, BAR_HISTORY_COLUMNS
-from bullion.session import remove_own_folder
+from bullion.session import read_if_written, remove_own_folder
 
-PARTITIONS = ["bucket"]
 BUCKETS = 64
-STORED = T.StructType(
-    list(BAR_HISTORY.fields)
-    + [T.StructField("_batch", T.StringType()), T.StructField("bucket", T.IntegerType())]
-)
-STORED_BY_YEAR = T.StructType(list(STORED.fields) + [T.StructField("bar_year", T.IntegerType())])
-LEDGER = T.StructType([
-    T.StructField("source_id", T.StringType()),
-    T.StructField("ingested_at", T.TimestampNTZType()),
-    T.StructField("applied_by", T.StringType()),
-])
+STORED = T.StructType(list(BAR_HISTORY.fields) + [T.StructField("_batch", T.StringType())])
+POINTER = "version long, bucket int, bar_year int, folder string"
+LEDGER = "source_id string, ingested_at timestamp_ntz, rows long, checksum long, applied_by string"
+FETCH = ["source_id", "ingested_at"]
 
 
 class BarHistoryStore:
-    """Merged bar history under ``path``: ``history/`` partitions and an ``applied/`` ledger."""
+    """Merged bar history under ``path``: versions of its parts, their pointers and the ledger."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS, by_year: bool = False):
-        """``by_year`` adds a second partition level, the bar's year, under each bucket.
+        """``buckets`` and ``by_year`` take effect when the store is created; an existing one keeps its own.
 
-        A fetch then rewrites only the (bucket, year) folders its days fall in,
-        so a recent-window fetch leaves older years untouched; use it when the
-        history is large enough that a bucket holds many files per year.
+        With ``by_year`` a fetch of recent days leaves older years untouched; use it
+        when a bucket holds many files for each year.
         """
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
-        self.partitions = [*PARTITIONS, "bar_year"] if by_year else list(PARTITIONS)
-        self.schema = STORED_BY_YEAR if by_year else STORED
-        self.history_path = f"{self.path}/history"
-        self.ledger_path = f"{self.path}/applied"
-
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.schema(self.schema if path == self.history_path else LEDGER).parquet(path).limit(0).collect()
-            return True
-        except Exception:
-            return False
+        settings = read_if_written(spark, f"{self.path}/settings", "buckets int, by_year boolean")
+        if settings is None:
+            settings = spark.createDataFrame([(buckets, by_year)], "buckets int, by_year boolean").coalesce(1)
+            settings.write.parquet(f"{self.path}/settings")
+        self.buckets, self.by_year = settings.first()
+
+    def _parts(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the part each belongs to; bars without a day count as year 0."""
+        year = F.coalesce(F.year("day"), F.lit(0)) if self.by_year else F.lit(0)
+        bucket = F.pmod(F.xxhash64("source_id"), F.lit(self.buckets)).cast("int")
+        return rows.withColumn("bucket", bucket).withColumn("bar_year", year)
+
+    def _pointers(self) -> DataFrame:
+        pointers = read_if_written(self.spark, f"{self.path}/pointers", POINTER)
+        return self.spark.createDataFrame([], POINTER) if pointers is None else pointers
 
     def stored(self) -> DataFrame:
-        if not self._exists(self.history_path):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.history_path)
+        """The stored rows with their batch and part."""
+        newest = self._pointers().groupBy("bucket", "bar_year").agg(F.max_by("folder", "version").alias("folder"))
+        folders = [f"{r.folder}/bucket={r.bucket}/bar_year={r.bar_year}" for r in newest.collect()]
+        rows = self.spark.read.schema(STORED).parquet(*folders) if folders else self.spark.createDataFrame([], STORED)
+        return self._parts(rows)
 
     def read(self) -> DataFrame:
         """The merged history with the bar_history_merge columns."""
         return self.stored().select(*BAR_HISTORY_COLUMNS)
 
     def applied(self) -> DataFrame:
-        """(source_id, ingested_at) of every fetch already applied."""
-        if not self._exists(self.ledger_path):
-            return self.spark.createDataFrame([], LEDGER)
-        return self.spark.read.schema(LEDGER).parquet(self.ledger_path)
+        """The ledger: every fetch applied, with the row count and checksum it then had."""
+        ledger = read_if_written(self.spark, f"{self.path}/applied", LEDGER)
+        return self.spark.createDataFrame([], LEDGER) if ledger is None else ledger
 
     def upsert(self, bars: DataFrame, batch: str, whole_fetches: bool) -> None:
-        """Apply raw bar rows (price_bars columns) as tagged batch ``batch``.
+        """Apply raw bar rows (price_bars columns) as tagged batch ``batch``, written ``writer:number``.
 
-        With ``whole_fetches`` every fetch in ``bars`` is complete, and stored
-        rows of those same fetches are replaced. Otherwise (a stream, where a
-        fetch may span batches) only stored rows of this same batch are
-        replaced, so rows of one fetch arriving in several batches accumulate.
+        With ``whole_fetches`` every fetch in ``bars`` is complete, and stored rows of
+        those same fetches are replaced. Otherwise (a stream, where a fetch may span
+        batches) they are replaced if this same batch or another writer left them, so
+        that rows of one fetch arriving in several batches of one stream accumulate.
         """
         new = bars.select(
             "source_id", bar_day("Date").alias("day"), "Open", "High", "Low", "Close", "Volume",
             "Dividends", "ingested_at",
-        ).withColumn("_batch", F.lit(batch)).withColumn(
-            "bucket", F.pmod(F.xxhash64("source_id"), F.lit(self.buckets)).cast("int")
-        )
-        if "bar_year" in self.partitions:
-            # Bars without a day share year 0, so their folder is matched like any other.
-            new = new.withColumn("bar_year", F.coalesce(F.year("day"), F.lit(0)))
-        staged_new = f"{self.path}/staging/{uuid.uuid4().hex}"
-        new.write.mode("errorifexists").parquet(staged_new)
-        new = self.spark.read.schema(new.schema).parquet(staged_new)
-
-        partitions = self.partitions
-        touched = new.select(*partitions).distinct()
-        stored = self.stored().join(touched, partitions, "left_semi")
-        if whole_fetches:
-            stored = stored.join(new.select("source_id", "ingested_at").distinct(),
-                                 ["source_id", "ingested_at"], "left_anti")
-        else:
-            stored = stored.where(F.col("_batch") != F.lit(batch))
-        combined = stored.unionByName(new.select(*stored.columns))
+        ).withColumn("_batch", F.lit(batch))
+        new = self._parts(new)
+        part = ["bucket", "bar_year"]
+        touched = new.select(*part).distinct()
+        stored = self.stored().join(touched, part, "left_semi")
+        again = stored.join(new.select(*FETCH).distinct(), FETCH, "left_semi")
+        if not whole_fetches:
+            writer = F.substring_index("_batch", ":", 1)
+            again = again.where((F.col("_batch") == batch) | (writer != batch.partition(":")[0]))
+        replaced = again.select(*FETCH, "_batch").distinct()
+        stored = stored.join(replaced, [*FETCH, "_batch"], "left_anti")
         latest = F.max("ingested_at").over(Window.partitionBy("source_id", "day"))
-        merged = combined.withColumn("_latest", latest).where(F.col("ingested_at") == F.col("_latest")).drop(
-            "_latest"
-        )
-        staged = f"{self.path}/staging/{uuid.uuid4().hex}"
-        merged.hint("rebalance", *partitions).write.mode("errorifexists").partitionBy(*partitions).parquet(staged)
-        (
-            self.spark.read.schema(self.schema).parquet(staged)
-            .hint("rebalance", *partitions)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions)
-            .parquet(self.history_path)
-        )
-        # The staged copies are spent once the buckets are overwritten.
-        remove_own_folder(self.spark, staged)
-        remove_own_folder(self.spark, staged_new)
+        merged = stored.unionByName(new).withColumn("_latest", latest)
+        merged = merged.where(F.col("ingested_at") == F.col("_latest")).drop("_latest")
+        folder = f"{self.path}/versions/{uuid.uuid4().hex}"
+        merged.hint("rebalance", *part).write.partitionBy(*part).parquet(folder)
+        # Only parts that hold rows have a folder; rows are never taken away, so each touched part does.
+        version = (self._pointers().agg(F.max("version")).first()[0] or 0) + 1
+        pointers = touched.select(F.lit(version).cast("long").alias("version"), *part, F.lit(folder).alias("folder"))
+        pointers.coalesce(1).write.mode("append").parquet(f"{self.path}/pointers")
 
     def apply_new_fetches(self, bars: DataFrame, run: str | None = None) -> int:
-        """Upsert the fetches of ``bars`` not yet in the ledger; returns how many were applied.
+        """Upsert the fetches of ``bars`` that are new or have changed; returns how many were applied.
 
-        The history is updated before the ledger; a stop in between only
-        means the next run re-applies those fetches, which leaves the same
-        history.
+        The history is updated before the ledger; a stop in between only means the next
+        run applies those fetches again, which leaves the same history.
         """
         run = run or uuid.uuid4().hex
-        fetches = bars.select("source_id", "ingested_at").distinct()
-        pending = fetches.join(self.applied(), ["source_id", "ingested_at"], "left_anti")
+        print_of = F.bit_xor(F.xxhash64(*[c for c in bars.columns if c not in FETCH]))
+        fetches = bars.groupBy(*FETCH).agg(F.count("*").alias("rows"), print_of.alias("checksum"))
+        known = [*FETCH, "rows", "checksum"]
+        pending = fetches.join(self.applied().select(*known), known, "left_anti")
         pending_path = f"{self.path}/staging/{uuid.uuid4().hex}"
-        pending.write.mode("errorifexists").parquet(pending_path)
+        pending.write.parquet(pending_path)
         pending = self.spark.read.parquet(pending_path)
         count = pending.count()
         if count:
-            rows = bars.join(pending, ["source_id", "ingested_at"], "left_semi")
-            self.upsert(rows, f"run-{run}", whole_fetches=True)
-            pending.withColumn("applied_by", F.lit(run)).select(*LEDGER.fieldNames()).write.mode("append").parquet(
-                self.ledger_path
-            )
+            rows = bars.join(pending.select(*FETCH), FETCH, "left_semi")
+            self.upsert(rows, f"run-{run}:0", whole_fetches=True)
+            done = pending.select(*known, F.lit(run).alias("applied_by"))
+            done.write.mode("append").parquet(f"{self.path}/applied")
         remove_own_folder(self.spark, pending_path)
         return count

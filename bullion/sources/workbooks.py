@@ -92,7 +92,7 @@ def read_sheet_rows(content: bytes) -> tuple[str, list[tuple[int, list[str | Non
     for row in sheet.iter(f"{_MAIN}row"):
         row_no = int(row.get("r")) if row.get("r") else previous_row + 1
         previous_row = row_no
-        values: dict[int, str] = {}
+        values: dict[int, str | None] = {}
         col = -1
         for cell in row.findall(f"{_MAIN}c"):
             ref = cell.get("r")
@@ -106,8 +106,7 @@ def read_sheet_rows(content: bytes) -> tuple[str, list[tuple[int, list[str | Non
                 value = v.text if v is not None else None
                 if kind == "s" and value is not None:
                     value = shared[int(value)]
-            if value is not None:
-                values[col] = value
+            values[col] = value
         if values:
             last = max(values)
             rows.append((row_no, [values.get(i) for i in range(last + 1)]))
@@ -117,18 +116,20 @@ def read_sheet_rows(content: bytes) -> tuple[str, list[tuple[int, list[str | Non
 def _parse_batches(batches):
     import pandas as pd
 
+    columns = ["path", "kind", "sheet", "row_no", "cells", "rows", "error"]
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
+            out = []
             try:
                 sheet, rows = read_sheet_rows(bytes(content))
-            except WorkbookError as exc:
-                out.append((path, "file", None, None, None, 0, str(exc)))
+            except Exception as exc:  # damage can break any step of unpacking or parsing
+                reason = str(exc) if isinstance(exc, WorkbookError) else f"{type(exc).__name__}: {exc}"
+                yield pd.DataFrame([(path, "file", None, None, None, 0, reason)], columns=columns)
                 continue
             for row_no, cells in rows:
                 out.append((path, "row", sheet, row_no, cells, None, None))
             out.append((path, "file", sheet, None, None, len(rows), None))
-        yield pd.DataFrame(out, columns=["path", "kind", "sheet", "row_no", "cells", "rows", "error"])
+            yield pd.DataFrame(out, columns=columns)
 
 
 def parse_workbooks(files: DataFrame) -> DataFrame:

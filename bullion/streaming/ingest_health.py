@@ -14,16 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bullion.plans.audit import log_summary
+from bullion.session import read_if_written
 
 HEALTH_COLUMNS = ["source_id", "attempts", "failures", "last_success", "last_status"]
+POINTER = "version long, folder string"
 
 
 class HealthTable:
     """The stored per-source health table.
 
     Every update writes a complete new version folder and then appends one
-    row (batch id, folder) to a pointer log; readers take the folder of the
-    greatest batch id. A stop before the pointer row is written leaves the
+    row (version, folder) to a pointer log; readers take the folder of the
+    greatest version. A stop before the pointer row is written leaves the
     previous version current, and a replayed batch writes the same content.
     """
 
@@ -32,27 +34,24 @@ class HealthTable:
         self.path = path.rstrip("/")
         self.pointer_path = f"{self.path}/_versions"
 
-    def _current(self) -> str | None:
-        try:
-            log = self.spark.read.schema("batch_id long, folder string").parquet(self.pointer_path)
-            best = log.agg(F.max(F.struct("batch_id", "folder")).alias("b")).collect()[0]["b"]
-        except Exception:
-            return None
-        return best["folder"] if best else None
+    def _current(self) -> tuple[int, str | None]:
+        log = read_if_written(self.spark, self.pointer_path, POINTER)
+        best = log.agg(F.max(F.struct("version", "folder")).alias("b")).collect()[0]["b"] if log else None
+        return tuple(best) if best else (0, None)
 
     def read(self) -> DataFrame:
-        current = self._current()
+        current = self._current()[1]
         if current is None:
             empty = "source_id string, attempts bigint, failures bigint, last_success timestamp_ntz, last_status string"
             return self.spark.createDataFrame([], empty)
         return self.spark.read.parquet(current).select(*HEALTH_COLUMNS)
 
-    def replace_rows(self, changed: DataFrame, batch_id: int) -> None:
+    def replace_rows(self, changed: DataFrame) -> None:
         """Replace the rows of the changed sources; the other sources' rows stay."""
         kept = self.read().join(changed.select("source_id"), "source_id", "left_anti")
         folder = f"{self.path}/v={uuid.uuid4().hex}"
         kept.unionByName(changed.select(*HEALTH_COLUMNS)).write.mode("errorifexists").parquet(folder)
-        pointer = self.spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string")
+        pointer = self.spark.createDataFrame([(self._current()[0] + 1, folder)], POINTER)
         pointer.coalesce(1).write.mode("append").parquet(self.pointer_path)
 
 
@@ -61,7 +60,7 @@ def start_ingest_health(log_stream: DataFrame, table: HealthTable, checkpoint: s
     health = log_summary(log_stream)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        table.replace_rows(batch, batch_id)
+        table.replace_rows(batch)
 
     writer = (
         health.writeStream.outputMode("update")

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from bullion.schemas import RAW_TABLES
 
 
-def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream ``root/name.parquet``; a folder is streamed file by file as files arrive.
+def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """Stream ``root/name.parquet``, a file or a folder that files arrive in.
 
-    A single local file is addressed through a one-file glob, since a stream
-    source must list a folder or a pattern.
+    It is addressed through a pattern that only it matches, since a stream source
+    can list a folder or a pattern but not a single file.
     """
-    path = f"{root.rstrip('/')}/{name}.parquet"
-    if os.path.isfile(path):
-        path = path[:-1] + "[" + path[-1] + "]"
+    path = f"{root.rstrip('/')}/{name}.parque[t]"
     return (
         spark.readStream.schema(RAW_TABLES[name])
         .option("maxFilesPerTrigger", files_per_batch)

@@ -1,6 +1,7 @@
 """Incremental upserts and streaming merges end equal to the batch merge."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,4 +83,35 @@ def test_year_partitioned_store_gives_the_full_merge(spark, scratch, folder):
     store.apply_new_fetches(bars.where(F.col("ingested_at") <= F.lit(lo + (hi - lo) / 2)))
     store.apply_new_fetches(bars)
     assert same_rows(store.read(), merge_bar_history(bars))
-    assert "bar_year" in store.stored().columns
+    # Reopened with other settings, the store keeps those it was created with.
+    again = BarHistoryStore(spark, f"{scratch}/by_year", buckets=9)
+    assert (again.buckets, again.by_year) == (4, True)
+    again.upsert(bars, "again:0", whole_fetches=True)
+    assert same_rows(again.read(), merge_bar_history(bars))
+
+
+def test_late_rows_of_an_applied_fetch_arrive(spark, raw, scratch):
+    store = BarHistoryStore(spark, f"{scratch}/store")
+    store.apply_new_fetches(raw.where("pmod(hash(Date), 3) > 0"))
+    assert store.apply_new_fetches(raw) > 0
+    assert same_rows(store.read(), merge_bar_history(raw))
+
+
+def test_stop_before_the_pointers_leaves_the_old_history(spark, raw, scratch):
+    store = BarHistoryStore(spark, f"{scratch}/store")
+    early = raw.where("ingested_at < timestamp_ntz '2026-10-01'")
+    store.apply_new_fetches(early)
+    shutil.copytree(f"{scratch}/store/pointers", f"{scratch}/before")
+    store.apply_new_fetches(raw)
+    stopped = BarHistoryStore(spark, f"{scratch}/stopped")
+    shutil.copytree(f"{scratch}/before", f"{scratch}/stopped/pointers")
+    assert same_rows(stopped.read(), merge_bar_history(early))
+
+
+def test_new_checkpoint_on_an_old_store_repeats_nothing(spark, raw, scratch):
+    split_feed(raw, f"{scratch}/feed/price_bars.parquet")
+    store = BarHistoryStore(spark, f"{scratch}/store")
+    for checkpoint, files in (("one", 1000), ("two", 2)):
+        stream = read_stream(spark, f"{scratch}/feed", "price_bars", files)
+        start_bar_merge(stream, store, f"{scratch}/{checkpoint}").awaitTermination()
+        assert same_rows(store.read(), merge_bar_history(raw))

@@ -41,7 +41,7 @@ GOOD = workbook(
 def test_cells_are_kept_as_written():
     sheet, rows = read_sheet_rows(GOOD)
     assert sheet == "Data"
-    assert rows == [(1, ["  Title é "]), (3, ["Area", None, "1.50"]), (4, ["n/a", "-"])]
+    assert rows == [(1, ["  Title é "]), (3, ["Area", None, "1.50"]), (4, ["n/a", "-"]), (5, [None])]
 
 
 def test_broken_files_are_reported_and_others_load(spark):
@@ -50,9 +50,9 @@ def test_broken_files_are_reported_and_others_load(spark):
         "path string, content binary",
     )
     parsed = parse_workbooks(files).cache()
-    assert sheet_rows(parsed).count() == 3
+    assert sheet_rows(parsed).count() == 4
     report = {r.path: r for r in load_report(parsed).collect()}
-    assert report["a.xlsx"].loaded and report["a.xlsx"].rows == 3 and report["a.xlsx"].error is None
+    assert report["a.xlsx"].loaded and report["a.xlsx"].rows == 4 and report["a.xlsx"].error is None
     for bad in ("b.xlsx", "c.xlsx"):
         assert not report[bad].loaded and report[bad].rows == 0 and report[bad].error and report[bad].sheet is None
 
