@@ -66,7 +66,7 @@ _TYPES = {
 def _typed(frame: pd.DataFrame) -> pd.DataFrame:
     """Give every output column one concrete type so Arrow can convert the batch."""
     for c, t in _TYPES.items():
-        frame[c] = pd.to_numeric(frame[c], errors="coerce").astype(t)
+        frame[c] = pd.to_numeric(frame[c]).astype(t)
     frame["fetched_at"] = pd.to_datetime(frame["fetched_at"]).astype("datetime64[us]")
     for c in ("record", "source_id", "target_table", "status", "error_message", "Date", "period", "frequency"):
         frame[c] = frame[c].astype(object).where(frame[c].notna(), None)
@@ -80,28 +80,26 @@ def _fetch_partitions(fetcher: Fetcher, attempts: int, base_delay: float, sleep)
             for source_id, target_table, kind in zip(pdf["source_id"], pdf["target_table"], pdf["kind"]):
                 started = pd.Timestamp.now().floor("us")
                 rows, calls, error = fetch_with_retry(fetcher, source_id, kind, attempts, base_delay, sleep)
+                data = None
+                if rows is not None:
+                    try:
+                        data = rows.assign(record=kind, source_id=source_id, target_table=target_table)
+                        data["fetched_at"] = data["ingested_at"] if "ingested_at" in data else started
+                        data = _typed(data.reindex(columns=columns))
+                    except Exception as exc:  # a malformed reply fails its own source only
+                        data, error = None, f"unreadable reply: {type(exc).__name__}: {exc}"
                 status = pd.DataFrame([{
                     "record": "status", "source_id": source_id, "target_table": target_table,
-                    "status": "SUCCESS" if rows is not None else "FAILED", "attempts": calls,
-                    "row_count": 0 if rows is None else len(rows), "error_message": error,
+                    "status": "SUCCESS" if data is not None else "FAILED", "attempts": calls,
+                    "row_count": 0 if data is None else len(data), "error_message": error,
                     "fetched_at": started,
                 }])
-                out = [status]
-                if rows is not None:
-                    data = rows.copy()
-                    data["record"] = kind
-                    data["source_id"] = source_id
-                    data["target_table"] = target_table
-                    if "ingested_at" in data:
-                        data["fetched_at"] = data["ingested_at"]
-                    else:
-                        data["fetched_at"] = started
-                    out.append(data)
-                yield _typed(pd.concat(out, ignore_index=True).reindex(columns=columns))
+                yield _typed(status.reindex(columns=columns))
+                if data is not None:
+                    yield data
     return run
 
 
-
 def fetch_sources(manifest: DataFrame, fetcher: Fetcher, out_path: str, attempts: int = 3,
                   base_delay: float = 2.0, sleep: Callable[[float], None] = time.sleep,
                   tasks: int | None = None) -> DataFrame:

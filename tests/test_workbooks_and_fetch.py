@@ -101,3 +101,15 @@ def test_fetch_job_logs_one_outcome_per_source(spark, scratch):
     assert status["DOWN"].status == "FAILED" and status["DOWN"].attempts == 3 and "TimeoutError" in status["DOWN"].error_message
     assert status["NONE"].status == "FAILED" and status["NONE"].attempts == 1
     assert fetched_rows(fetched, "series").count() == 2
+
+
+def test_malformed_reply_fails_its_own_source_only(spark, scratch):
+    # The replies are made up: one has a fractional volume, one a price that is no number.
+    def reply(source_id, kind):
+        bar = {"Date": "2026-01-02", "Close": 1.5, "Volume": 10}
+        return pd.DataFrame([bar | {"b": {"Volume": 1.5}, "c": {"Close": "n/a?"}}.get(source_id, {})])
+
+    manifest = spark.createDataFrame([(s, f"t_{s}", "bars") for s in "abc"], "source_id string, target_table string, kind string")
+    fetched = fetch_sources(manifest, reply, f"{scratch}/out")
+    assert {r.source_id: r.status for r in fetch_status(fetched).collect()} == {"a": "SUCCESS", "b": "FAILED", "c": "FAILED"}
+    assert [r.source_id for r in fetched_rows(fetched, "bars").collect()] == ["a"]
