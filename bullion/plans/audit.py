@@ -141,36 +141,40 @@ def audit_reconciliation(bars: DataFrame, series: DataFrame, log: DataFrame) ->
     last_updated at or after the fetch and before the source's next fetch.
     Each log row therefore belongs to the latest fetch at or before it (an
     as-of match done with a running ``last`` over the source's fetches and
-    log rows); the first row in each fetch's interval is its match and the
-    rest are orphans. Identical repeated log rows count once.
+    log rows). In each fetch's interval the fetch comes first, the row after
+    it is its match and the rest are orphans. Identical repeated log rows
+    count once.
     """
-    fetches = fetch_counts(bars, series)
     logs = log.where(F.col("status") == F.lit(SUCCESS)).distinct()
     null_ts = F.lit(None).cast("timestamp_ntz")
     null_long = F.lit(None).cast("long")
-    events = fetches.select(
+    events = fetch_counts(bars, series).select(
         "source_id", F.col("ingested_at").alias("t"), F.lit(0).alias("kind"),
-        F.col("ingested_at").alias("fetch_at"), null_ts.alias("logged_at"), null_long.alias("logged_rows"),
+        F.col("ingested_at").alias("fetched_at"), "landed_rows", null_ts.alias("logged_at"), null_long.alias("logged_rows"),
     ).unionByName(logs.select(
-        "source_id", F.col("last_updated").alias("t"), F.lit(1).alias("kind"),
-        null_ts.alias("fetch_at"), F.col("last_updated").alias("logged_at"), F.col("row_count").alias("logged_rows"),
+        "source_id", F.col("last_updated").alias("t"), F.lit(1).alias("kind"), null_ts.alias("fetched_at"),
+        null_long.alias("landed_rows"), F.col("last_updated").alias("logged_at"), F.col("row_count").alias("logged_rows"),
     ))
     running = Window.partitionBy("source_id").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    owned = events.withColumn("owner", F.last("fetch_at", ignorenulls=True).over(running)).where(F.col("kind") == 1)
-    first_in_interval = Window.partitionBy("source_id", "owner").orderBy("logged_at", "logged_rows")
-    ranked = owned.withColumn("_rank", F.row_number().over(first_in_interval))
-    matched = ranked.where(F.col("owner").isNotNull() & (F.col("_rank") == 1)).select(
-        "source_id", F.col("owner").alias("ingested_at"), "logged_at", "logged_rows"
+    interval = Window.partitionBy("source_id", "owner").orderBy("kind", "logged_at", "logged_rows")
+    has_owner = F.col("owner").isNotNull()
+    ranked = events.withColumn("owner", F.last("fetched_at", ignorenulls=True).over(running)).select(
+        "*",
+        F.row_number().over(interval).alias("place"),
+        F.when(has_owner, F.lead(F.struct("logged_at", "logged_rows")).over(interval)).alias("match"),
     )
-    orphans = ranked.where(F.col("owner").isNull() | (F.col("_rank") > 1)).select(
-        "source_id", null_ts.alias("fetched_at"), "logged_at", null_long.alias("landed_rows"), "logged_rows",
-        F.lit("orphan_log").alias("issue"),
+    is_fetch = F.col("kind") == 0
+    matched_rows = F.col("match.logged_rows")
+    issue = (
+        F.when(~is_fetch, F.when(~has_owner | (F.col("place") > 2), F.lit("orphan_log")))
+        .when(F.col("match").isNull(), F.lit("missing_log"))
+        .when(matched_rows.isNull() | (matched_rows != F.col("landed_rows")), F.lit("count_mismatch"))
     )
-    paired = fetches.join(matched, ["source_id", "ingested_at"], "left")
-    problems = paired.where(
-        F.col("logged_at").isNull() | (F.col("logged_rows") != F.col("landed_rows")) | F.col("logged_rows").isNull()
-    ).select(
-        "source_id", F.col("ingested_at").alias("fetched_at"), "logged_at", "landed_rows", "logged_rows",
-        F.when(F.col("logged_at").isNull(), F.lit("missing_log")).otherwise(F.lit("count_mismatch")).alias("issue"),
-    )
-    return problems.unionByName(orphans)
+    return ranked.select(
+        "source_id",
+        "fetched_at",
+        F.when(is_fetch, F.col("match.logged_at")).otherwise(F.col("logged_at")).alias("logged_at"),
+        "landed_rows",
+        F.when(is_fetch, matched_rows).otherwise(F.col("logged_rows")).alias("logged_rows"),
+        issue.alias("issue"),
+    ).where(F.col("issue").isNotNull())
