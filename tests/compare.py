@@ -7,34 +7,18 @@ import math
 import os
 
 import duckdb
-import pandas as pd
+import pyarrow as pa
 
 FEEDS = ("price_bars", "macro_observations", "source_manifest", "ingest_log", "workbook_files")
 
 
-def duck(root: str, sql: str) -> pd.DataFrame:
+def duck(root: str, sql: str) -> pa.Table:
     con = duckdb.connect()
     for name in FEEDS:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
-
-
-def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if hasattr(v, "item"):
-        v = v.item()
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if v is pd.NaT:
-        return None
-    return v
+    return con.sql(sql).to_arrow_table()
 
 
 def _close(a, b, rel=1e-9, abs_=1e-9):
@@ -42,6 +26,8 @@ def _close(a, b, rel=1e-9, abs_=1e-9):
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         try:
+            if math.isnan(a) or math.isnan(b):
+                return math.isnan(a) and math.isnan(b)
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
         except (TypeError, ValueError):
             return False
@@ -50,24 +36,20 @@ def _close(a, b, rel=1e-9, abs_=1e-9):
     return a == b
 
 
-def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
-    out = []
-    for rec in df[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
+def rows_of(table: pa.Table) -> list[tuple]:
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def sort_key(row):
     return tuple((v is None, str(v) if not isinstance(v, float) else f"{v:.6e}") for v in row)
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, rel=1e-9):
-    """Spark DataFrame and pandas frame hold the same rows (any order), floats within tolerance."""
+def assert_same_rows(spark_df, expected: pa.Table, rel=1e-9):
+    """Spark DataFrame and Arrow table hold the same rows (any order), floats within tolerance; NaN isn't NULL."""
     columns = spark_df.columns
-    got = spark_df.toPandas()
-    assert list(expected.columns) == columns, (list(expected.columns), columns)
-    a = sorted(rows_of(got, columns), key=sort_key)
-    b = sorted(rows_of(expected, columns), key=sort_key)
+    assert expected.column_names == columns, (expected.column_names, columns)
+    a = sorted(rows_of(spark_df.toArrow()), key=sort_key)
+    b = sorted(rows_of(expected), key=sort_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs expected {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):
         for c, u, v in zip(columns, x, y):
