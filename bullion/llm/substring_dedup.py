@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bullion.llm.tables import group_count, read_table, written
 
-ANCHOR = 20  # bytes
+ANCHOR = 32  # bytes; longer ones meet by chance less often, but cut texts into more stretches
 # A stretch: ``count`` windows in a row with one anchor. ``tag`` tells rows that share a doc_id apart.
 STRETCH = np.dtype([("key", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("count", "<u4"), ("tag", "<u2")])
 CUT = np.dtype([("doc", "<i8"), ("start", "<u4"), ("end", "<u4"), ("tag", "<u2")])
@@ -38,19 +38,14 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     n = len(text)
     if not n:
         return np.zeros(0, np.int64)
-    order = np.argsort(text, kind="stable").tolist()
-    place = [0] * n
-    for at, i in enumerate(order):
-        place[i] = at
-    letters = text.tolist()
+    order = np.argsort(text, kind="stable")
+    place, group, size = np.empty(n, np.int64), np.empty(n, np.int64), np.zeros(n + 1, np.int64)
+    place[order] = np.arange(n)
     # A group is known by its first place in ``order``; size tells how many it holds.
-    group, size = [0] * n, [0] * (n + 1)
-    first = 0
-    for at, i in enumerate(order):
-        if letters[i] != letters[order[first]]:
-            first = at
-        group[i] = first
-        size[first] += 1
+    firsts = np.flatnonzero(np.diff(text[order], prepend=-1))
+    size[firsts] = np.diff(firsts, append=n)
+    group[order] = np.repeat(firsts, size[firsts])
+    order, place, group, size = order.tolist(), place.tolist(), group.tolist(), size.tolist()
     before = [-1] * n
     end = n
     while end > 0:
@@ -154,14 +149,11 @@ def stretches(texts: list[bytes], docs: list[int], width: int) -> np.ndarray:
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < width:
         return np.zeros(0, STRETCH)
-    # Hashes of 1, 2, 4, 8, 16 and then 20 bytes from each position on.
+    # Hashes of 1, 2, 4, 8, 16 and then 32 bytes from each position on.
     base = 0x100000001B3
     hashes = data.astype(np.uint64) + np.uint64(1)
-    for size in (1, 2, 4, 8):
-        if size == 4:
-            four = hashes
+    for size in (1, 2, 4, 8, 16):
         hashes = hashes[:-size] * np.uint64(pow(base, size, 1 << 64)) + hashes[size:]
-    hashes = hashes[:-4] * np.uint64(pow(base, 4, 1 << 64)) + four[16:]
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     hashes ^= hashes >> np.uint64(32)
@@ -207,23 +199,34 @@ def held_before(texts: list[bytes], docs: np.ndarray, width: int) -> list[np.nda
 def repeated_cuts(rows: np.ndarray, texts: list[bytes], width: int, most: int = 60_000) -> Iterator[np.ndarray]:
     """Where stretches hold windows of an earlier document, for stretches that are sorted by key.
 
-    Equal stretches are sorted once, for the earliest document that has them.
+    Equal stretches are sorted once, for the earliest document that has them. Where all stretches
+    with a key are equal, none is: that document is the first to hold each of their windows.
     """
-    at = 0
+    at, keys, docs = 0, rows["key"].tolist(), rows["doc"].tolist()
     while at < len(rows):
         distinct: dict[bytes, int] = {}
-        number, first, total, size = [], [], at, 0
-        while total < len(rows) and (size < most or rows["key"][total] == rows["key"][total - 1]):
+        number, first, owner_key, total, size = [], [], [], at, 0
+        while total < len(rows) and (size < most or keys[total] == keys[total - 1]):
             text = texts[total]
-            if text not in distinct:
-                distinct[text] = len(distinct)
-                first.append(rows["doc"][total])
-                size += len(text)
-            i = distinct[text]
-            first[i] = min(first[i], rows["doc"][total])
+            i = distinct.setdefault(text, len(distinct))
+            if i == len(first):
+                first.append(docs[total])
+                owner_key.append(keys[total])
+                if i and owner_key[i - 1] == keys[total]:
+                    size += len(text)
+            elif docs[total] < first[i]:
+                first[i] = docs[total]
             number.append(i)
             total += 1
-        held = held_before(list(distinct), np.array(first), width)
+        change = np.diff(np.array(owner_key, np.uint64)) != 0
+        alone = np.concatenate(([True], change)) & np.concatenate((change, [True]))
+        compared = np.flatnonzero(~alone)
+        held = [np.full(len(text) - width + 1, doc) for text, doc in zip(distinct, first)]
+        if len(compared):
+            unlike = list(distinct)
+            found = held_before([unlike[i] for i in compared], np.array(first)[compared], width)
+            for i, least in zip(compared, found):
+                held[i] = least
         part, number = rows[at:total], np.array(number)
         counts = np.array([len(h) for h in held])
         flat, begin = np.concatenate(held), np.cumsum(counts) - counts
