@@ -10,6 +10,7 @@ in that order with a common prefix of full width are the repeated strings.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bullion.llm.tables import group_count, read_table, written
+from bullion.llm.tables import read_table, written
 
 ANCHOR = 32  # bytes; longer ones meet by chance less often, but cut texts into more stretches
 # A stretch: ``count`` windows in a row with one anchor. ``tag`` tells rows that share a doc_id apart.
@@ -134,6 +135,16 @@ def dealt(rows: np.ndarray, part: np.ndarray) -> Iterator[tuple[int, bytes]]:
         yield int(part[chunk[0]]), pack(rows[chunk])
 
 
+def part_count(texts: DataFrame) -> int:
+    """How many parts to deal texts and anchors into.
+
+    Each part sends packets to all others, so their number is the square of this one. It grows
+    with the root of the input, which keeps packets at one size, until parts would pass 64 MB.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return 1 + max(math.isqrt(size // 40_000), size // 64_000_000)
+
+
 def doc_part(doc: np.ndarray, parts: int) -> np.ndarray:
     mixed = doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     return ((mixed >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
@@ -196,9 +207,10 @@ def held_before(texts: list[bytes], docs: np.ndarray, width: int) -> list[np.nda
     return [result[start : start + length - width + 1] for start, length in zip(starts, lengths)]
 
 
-def repeated_cuts(rows: np.ndarray, texts: list[bytes], width: int, most: int = 60_000) -> Iterator[np.ndarray]:
+def repeated_cuts(rows: np.ndarray, texts: list[bytes], width: int, most: int = 10_000) -> Iterator[np.ndarray]:
     """Where stretches hold windows of an earlier document, for stretches that are sorted by key.
 
+    About ``most`` bytes are sorted at a time, which keeps the sort within the processor's cache.
     Equal stretches are sorted once, for the earliest document that has them. Where all stretches
     with a key are equal, none is: that document is the first to hold each of their windows.
     """
@@ -338,8 +350,8 @@ def remove_repeated_strings(docs: DataFrame, width: int = 50) -> DataFrame:
     as empty. Documents without an id neither lose bytes nor count as earlier ones; rows that share
     one are judged apart, each against smaller ids only. An empty table gives no rows.
     """
-    parts = group_count(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    parts = part_count(texts)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -25,15 +25,6 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def group_count(spark: SparkSession, per_partition: int = 4) -> int:
-    """How many hash groups to deal rows into: several for each shuffle partition,
-
-    so that a group stays a small part of a task and the number grows with the
-    partition count the cluster is configured for.
-    """
-    return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def remainder(column: str, divisor: int):
     """crc32 of an id written as text, modulo ``divisor``: a split that never moves."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
