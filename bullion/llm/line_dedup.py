@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bullion.llm.tables import read_table, written
+from bullion.llm.tables import numbered, read_table, written
 
-# A line's place in the collection as one number; lines of documents without an id come last.
-PLACE = "coalesce(cast(doc_id as decimal(20, 0)), 9223372036854775808) * 4294967296 + line_no"
+# A line's place in the collection as one number.
+PLACE = "cast(_row as decimal(20, 0)) * 4294967296 + line_no"
 
 # Hashes of each half, for the line's own length and for that of a line one longer.
 HALVES = """flatten(transform(array(length(line), length(line) + 1), m -> array(
@@ -31,8 +31,8 @@ PARTS = """transform(sequence(0, cast((m - 1) / step as int)), j -> struct(
 
 
 def text_lines(docs: DataFrame, least_chars: int) -> DataFrame:
-    """place and line of every line that has ``least_chars`` characters or more."""
-    lines = docs.selectExpr("cast(doc_id as long) doc_id", "posexplode(split(text, '\n', -1)) as (line_no, line)")
+    """place and line of every line of numbered ``docs`` that has ``least_chars`` characters or more."""
+    lines = docs.selectExpr("_row", "posexplode(split(text, '\n', -1)) as (line_no, line)")
     return lines.where(F.length(F.trim("line")) >= least_chars).select(F.expr(PLACE).alias("place"), "line")
 
 
@@ -83,7 +83,7 @@ def first_lines(docs: DataFrame, least_chars: int) -> DataFrame:
     halves = distinct.select("place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("place").alias("least"), F.max("place").alias("most"))
     likely = halves.join(shared.where("least < most"), "half", "left_semi").select("place").distinct()
-    texts = lines.join(likely, "place", "left_semi").dropDuplicates(["place"])
+    texts = lines.join(likely, "place", "left_semi")
     return distinct.select("place").join(edited_copies(written(texts, "likely-lines")), "place", "left_anti")
 
 
@@ -93,27 +93,26 @@ def without_repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
     A line equals an earlier one if at most one character is inserted, deleted or exchanged.
     Lines under ``least_chars`` characters always stay: blank lines, brackets and short
     headings repeat by nature. Adds n_removed, the number of lines that went. Null texts stay
-    null and empty ones empty. Rows that share a doc_id count as one document, judged alike;
-    those without one come last. An empty table gives no rows.
+    null and empty ones empty. Each row is a document of its own, also if its doc_id is null
+    or repeated; those without one come last. An empty table gives no rows.
     """
+    columns, docs = docs.columns, numbered(docs, "line-rows")
     place = F.col("place")
     number = (place - F.floor(place / (1 << 32)) * (1 << 32)).cast("int")
-    kept = first_lines(docs, least_chars).groupBy(F.floor(place / (1 << 32)).cast("decimal(20, 0)").alias("_document"))
+    kept = first_lines(docs, least_chars).groupBy(F.floor(place / (1 << 32)).cast("long").alias("_row"))
     kept = kept.agg(F.sort_array(F.collect_list(number)).alias("_kept"))
     # One flag for each line up to the last one kept, so that a line finds its own at once.
     flags = """flatten(transform(_kept, (n, i) ->
         concat(array_repeat(false, n - if(i = 0, 0, _kept[i - 1] + 1)), array(true))))"""
-    kept = kept.selectExpr("_document", f"{flags} _flags")
-    owner = F.expr("coalesce(cast(doc_id as decimal(20, 0)), 9223372036854775808)")
+    kept = kept.selectExpr("_row", f"{flags} _flags")
     stays = f"(line, i) -> length(trim(line)) < {least_chars} or coalesce(get(_flags, i), false)"
     return (
-        docs.withColumn("_document", owner.cast("decimal(20, 0)"))
-        .join(kept, "_document", "left")
+        docs.join(kept, "_row", "left")
         .withColumn("_lines", F.split("text", "\n", -1))
         .withColumn("_left", F.expr(f"filter(_lines, {stays})"))
         .withColumn("text", F.when(F.col("text").isNotNull(), F.array_join("_left", "\n")))
         .withColumn("n_removed", F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines") - F.size("_left")))
-        .select(*docs.columns, "n_removed")
+        .select(*columns, "n_removed")
     )
 
 

@@ -25,6 +25,17 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, job: str) -> DataFrame:
+    """``docs`` written once, with a number of its own for each row in ``_row``.
+
+    The numbers rise with doc_id; rows without one come last. So rows can be told apart
+    and put in order even if their ids are null or repeated.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = rows.orderBy(F.col("doc_id").cast("long").asc_nulls_last(), "_row")
+    return written(rows.withColumn("_row", F.monotonically_increasing_id()), job)
+
+
 def remainder(column: str, divisor: int):
     """crc32 of an id written as text, modulo ``divisor``: a split that never moves."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor

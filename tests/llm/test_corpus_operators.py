@@ -95,6 +95,16 @@ def test_lines_within_one_edit_of_an_earlier_one_go(spark, nothing):
     assert line_dedup.without_repeated_lines(nothing).count() == 0
 
 
+def test_lines_of_rows_with_null_or_repeated_ids_are_told_apart(spark):
+    lines = [f"{word} is a line found only here" for word in ("alpha", "bravo", "charlie", "delta", "echo", "foxtrot")]
+    texts = [f"{lines[i]}\n\n{lines[i + 1]}" for i in (0, 2, 4)]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, f"{lines[4]}\n\nthe second row has this line alone")]
+    cleaned = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text, r.n_removed) for r in cleaned.collect()) == [
+        (0, texts[0], 0), (0, texts[1], 0), (5, "\nthe second row has this line alone", 1), (5, texts[2], 0),
+    ]
+
+
 def test_leaking_documents_go(spark, docs):
     items = spark.createDataFrame([(1, PASSAGE), (2, None), (3, "de")], "item_id long, text string")
     assert {tuple(r) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1, 0), (2, 1, 0), (3, 1, 0)}
