@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from bullion.llm.tables import read_table
+from bullion.llm.tables import numbered, read_table
 
 NOT_LETTERS = re.compile(r"[\W_]+")
 
@@ -146,9 +146,11 @@ def find_leaks(
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents that hold a test item; rows with a null doc_id are searched too."""
-    leaks = find_leaks(docs, benchmark, **options).select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leaking"]), "left_anti")
+    """``docs`` without the rows that hold a test item; each row is judged by its own text."""
+    rows = numbered(docs, "leak-rows")
+    leaks = find_leaks(rows.withColumn("doc_id", F.col("_row")), benchmark, **options)
+    leaks = leaks.select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark, folder: str) -> DataFrame:

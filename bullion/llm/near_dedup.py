@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bullion.llm.graph import components
-from bullion.llm.tables import read_table, written
+from bullion.llm.tables import numbered, read_table, written
 
 BUCKETS, BAND = 128, 4
 MANTISSA = 10
@@ -291,10 +291,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row left of each group of near duplicates; rows without a doc_id all stay."""
-    gone = near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    kept = docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    """``docs`` with the first row by doc_id left of each group of near duplicates.
+
+    Rows are compared by their texts, also if their ids are null or repeated.
+    """
+    rows = numbered(docs, "near-rows")
+    gone = near_duplicates(rows.withColumn("doc_id", F.col("_row")), words, percent).where("not kept")
+    return rows.join(gone.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def document_groups(spark, folder: str) -> DataFrame:

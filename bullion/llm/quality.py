@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bullion.llm.tables import read_table, remainder, written
+from bullion.llm.tables import numbered, read_table, remainder, written
 
 MARKS = re.compile(r"[^\w\s]")
 STATISTICS = 14
@@ -56,17 +56,18 @@ def statistics(text: str | None) -> list[float]:
     ]
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and the statistics of each document's text."""
+def document_statistics(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """doc_id, the statistics of each document's text, and ``key`` if it is another column."""
+    names = list(dict.fromkeys(["doc_id", key]))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [statistics(text.as_py()) for text in batch.column("text")]
             values = pa.array(rows, pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values], ["doc_id", "statistics"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), values], [*names, "statistics"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(measure, "doc_id long, statistics array<double>")
+    texts = docs.select(*(F.col(name).cast("long") for name in names), F.col("text").cast("string"))
+    return texts.mapInArrow(measure, "".join(f"{name} long, " for name in names) + "statistics array<double>")
 
 
 @dataclass(frozen=True)
@@ -172,15 +173,15 @@ def fit_quality(
     return QualityModel(**{**vars(model), "steps": steps, "shares": shares})
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, accept: float = 0.3) -> DataFrame:
-    """doc_id, held_out, score and predicted of every document.
+def score_quality(docs: DataFrame, labels: DataFrame, accept: float = 0.3, key: str = "doc_id") -> DataFrame:
+    """``key``, held_out, score and predicted of every document.
 
     Labels count only for documents whose crc32 of the id modulo 5 isn't 0; the others
     are held out. Labels, language, source and id are no inputs of a score. Null labels
     are left out, of repeated ones the highest counts. A null or empty text is scored by
     its statistics, which are all 0. Without any label every score is 0.5.
     """
-    measured = written(document_statistics(docs), "quality-statistics")
+    measured = written(document_statistics(docs, key), "quality-statistics")
     held_out = F.coalesce(remainder("doc_id", 5) == 0, F.lit(False))
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
     model = fit_quality(measured.where(~held_out).join(known, "doc_id"))
@@ -188,18 +189,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, accept: float = 0.3) -> Da
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = model.score(_rows(batch)) if model else np.full(batch.num_rows, 0.5)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+            columns = [*map(batch.column, names), pa.array(scores)]
+            yield pa.RecordBatch.from_arrays(columns, [*names, "score"])
 
-    scored = measured.mapInArrow(score, "doc_id long, score double")
+    names = measured.columns[:-1]
+    scored = measured.mapInArrow(score, "".join(f"{name} long, " for name in names) + "score double")
     predicted = (F.col("score") >= accept).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(key, held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, accept: float = 0.3) -> DataFrame:
-    """``docs`` without the rows whose text scores under ``accept``; equal texts fare alike."""
-    bad = score_quality(docs, labels, accept).where("predicted = 0")
-    bad = bad.select(F.col("doc_id").alias("bad")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad"]), "left_anti")
+    """``docs`` without the rows whose text scores under ``accept``; each row is judged by its own text."""
+    rows = numbered(docs, "quality-rows")
+    bad = score_quality(rows, labels, accept, "_row").where("predicted = 0")
+    return rows.join(bad, "_row", "left_anti").select(docs.columns)
 
 
 def quality_scores(spark, folder: str) -> DataFrame:

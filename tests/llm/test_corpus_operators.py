@@ -122,6 +122,22 @@ def test_quality_without_labels_and_with(spark, docs):
     assert all(r.predicted == r.doc_id % 2 and r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in scored)
 
 
+def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark):
+    good, poor = PASSAGE * 2, "## 1 || ## " * 9
+    rows = [(i, good if i % 2 else poor) for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    rows += [(None, poor), (None, good), (900, poor), (900, good)]
+    left = quality.good_documents(spark.createDataFrame(rows, "doc_id long, text string"), labels).where("doc_id is null or doc_id = 900")
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, good), (900, good)]
+
+    texts = spark.createDataFrame([(None, PASSAGE), (None, OTHER), (3, PASSAGE), (3, OTHER + "Or so."), (3, "x")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    clean = decontamination.without_leaks(texts, items).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in clean) == [(0, OTHER), (3, OTHER + "Or so."), (3, "x")]
+    apart = near_dedup.without_near_duplicates(texts).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in apart) == [(3, OTHER + "Or so."), (3, PASSAGE), (3, "x")]
+
+
 def test_languages_of_odd_texts(spark, nothing):
     english, german = "the ship and the weather of that winter ", "der Müller und die Straße über dem Fluß "
     rows = [(i, (english, german)[i % 2] * 4, ("en", "de")[i % 2]) for i in range(200)]
