@@ -23,12 +23,16 @@ ASSIGNED = re.compile(
 )
 ACCESS_ID = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-# Words that announce a credential, and the string that follows on the same line.
-ANNOUNCED = re.compile(
-    r"\b(?:auth\w*|bearer|credentials?|private[ _-]?key|access[ _-]?key|signature|pwd|passphrase|license[ _-]?key|webhook)"
-    r"""["']?[ :=]{1,4}["']?([A-Za-z0-9+/_=-]{16,})""",
+# A whole name, perhaps of two words, and the string that follows on the same line.
+NAMED = re.compile(
+    r"""(?<![\w.-])((?:(?:private|access|license|secret|api)\x20)?[\w.-]++)(?=["'\]]{0,3}[ \t:=>]++["']?([A-Za-z0-9+/_=-]{16,}))""",
     re.ASCII | re.IGNORECASE,
 )
+# Words that announce a credential wherever they stand in a name.
+SENSITIVE = re.compile(
+    r"auth|bearer|credential|signature|pwd|passw|passphrase|secret|token|webhook|(?:private|access|license|api)[ _.-]?key",
+    re.IGNORECASE,
+)
 # Names that programs and settings are full of.
 IDENTIFIERS = (
     "access account address application argument authentication authorization bearer client config configuration "
@@ -61,9 +65,11 @@ def secret_spans(text: str | None, least_novelty: float = 0.7, context: int = 20
     spans += [(m.start(), 1, m.end()) for m in ACCESS_ID.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = sorted(spans)
-    for match in ANNOUNCED.finditer(text):
-        start, end = match.span(1)
-        value = match[1]
+    for match in NAMED.finditer(text):
+        if not SENSITIVE.search(match[1]):
+            continue
+        start, end = match.span(2)
+        value = match[2]
         if any(s < end and start < e for s, _, e in known):
             continue
         if not (re.search(r"\d", value) and re.search(r"[A-Za-z]", value)):
