@@ -30,48 +30,35 @@ class SortedLists:
         order = np.lexsort((self.ids[at], -scores))[:k]
         return at[order], scores[order]
 
-    def _read(self, query: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray] | None:
-        """The best rows by the threshold algorithm; None if it would have to read most of the lists."""
+    def _read(self, query: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best rows by the threshold algorithm, which stops at the latest when it has met every row."""
         n, up, down = len(self.rows), query > 0, query < 0
-        depth = k
-        while depth * 4 < n:
-            met = np.zeros(n, bool)
-            met[self._lists[up, n - depth :]] = True
-            met[self._lists[down, :depth]] = True
+        met, scores = np.zeros(n, bool), np.full(n, -np.inf, self.rows.dtype)
+        before, depth = 0, min(k, n)
+        while True:
+            seen = met.copy()
+            met[self._lists[up, n - depth : n - before]] = True
+            met[self._lists[down, before:depth]] = True
+            if depth == n:  # a query of zeros reads no list
+                met[:] = True
+            new = np.flatnonzero(met & ~seen)
+            scores[new] = self.rows[new] @ query
             if own >= 0:
-                met[own] = False
-            at = np.flatnonzero(met)
-            scores = self.rows[at] @ query
+                scores[own] = -np.inf
             # No row below this depth in every list can score more than the values there add up to.
-            depths = np.array([d for d in (depth, 4 * depth, 16 * depth, 64 * depth) if d * 4 < n])
-            bounds = query[up] @ self._values[up][:, n - depths] + query[down] @ self._values[down][:, depths - 1]
-            enough = depths[bounds < np.partition(scores, -k)[-k]] if len(at) >= k else depths[1:]
-            if not len(enough):
-                return None
-            if enough[0] == depth:
-                return self._best(at, scores, k)
-            depth = int(enough[0])
-        return None
-
-    def search(self, queries: np.ndarray, own: list[int], k: int, together: int = 64):
+            bound = query[up] @ self._values[up, n - depth] + query[down] @ self._values[down, depth - 1]
+            if met.all() or bound < np.partition(scores, -k)[-k]:
+                at = np.flatnonzero(scores > -np.inf)
+                return self._best(at, scores[at], k)
+            before, depth = depth, min(n, 2 * depth)
+
+    def search(self, queries: np.ndarray, own: list[int], k: int):
         """Yields each query's number, its ``k`` best rows and their scores, ties to smaller ids.
 
-        ``own`` is the row number of each query itself, or -1. Queries that can't stop early
-        score every row, many queries at a time.
+        ``own`` is the row number of each query itself, or -1.
         """
-        late = []
         for i, query in enumerate(queries):
-            found = self._read(query, k, own[i])
-            if found is None:
-                late.append(i)
-            else:
-                yield i, *found
-        for first in range(0, len(late), together):
-            part = late[first : first + together]
-            for i, scores in zip(part, queries[part] @ self.rows.T):
-                at = np.flatnonzero(scores >= np.partition(scores, -k - 1)[-k - 1]) if len(scores) > k + 1 else np.arange(len(scores))
-                at = at[at != own[i]]
-                yield i, *self._best(at, scores[at], k)
+            yield i, *self._read(query, k, own[i])
 
 
 def top_k(
