@@ -7,6 +7,7 @@ scan of a text, name the places to look at; Myers' bit-parallel distance decides
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from bullion.llm.tables import numbered, read_table
 
 NOT_LETTERS = re.compile(r"[\W_]+")
+# Letters of scripts that put no blanks between words, such as Thai, Chinese and Japanese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\uabff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normalized(text: str | None) -> str:
@@ -24,6 +27,16 @@ def normalized(text: str | None) -> str:
     return NOT_LETTERS.sub(" ", (text or "").lower()).strip()
 
 
+def tells_enough(item: str | None, least_bytes: int) -> bool:
+    """Whether finding ``item`` proves anything; bytes weigh a Chinese character like three Latin letters."""
+    return len(normalized(item).encode("utf-8", "replace")) >= least_bytes
+
+
+def cuts_word(text: str, at: int) -> bool:
+    """Whether a word of ``text`` goes on across the position ``at``."""
+    return 0 < at < len(text) and " " not in text[at - 1 : at + 1] and not UNSPACED.search(text[at - 1 : at + 1])
+
+
 def best_match(pattern: str, text: str, budget: int) -> tuple[int, int] | None:
     """The least edit distance of ``pattern`` to any part of ``text``, with that part's end.
 
@@ -52,17 +65,18 @@ def best_match(pattern: str, text: str, budget: int) -> tuple[int, int] | None:
 class ItemFinder:
     """Searches texts for the items of one block of the test set."""
 
-    def __init__(self, items: list[Row], edit_share: float, least_chars: int):
+    def __init__(self, items: list[Row], edit_share: float, least_chars: int, least_bytes: int = 20):
         import ahocorasick
 
         self._items, pieces = [], {}
         for item in items:
             text = normalized(item["text"])
-            if len(text) < least_chars:
+            if not tells_enough(text, least_bytes):
                 continue
-            budget = int(len(text) * edit_share)
+            short = len(text) < least_chars
+            budget = 0 if short else int(len(text) * edit_share)
             number = len(self._items)
-            self._items.append((item["item_id"], text, budget))
+            self._items.append((item["item_id"], text, budget, short))
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
             for start, end in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[start:end], []).append((number, start))
@@ -80,10 +94,12 @@ class ItemFinder:
         starts: dict[int, set[int]] = {}
         for end, (length, owners) in self._pieces.iter(text):
             for number, offset in owners:
+                if self._items[number][3] and (cuts_word(text, end + 1 - length) or cuts_word(text, end + 1)):
+                    continue
                 starts.setdefault(number, set()).add(end + 1 - length - offset)
         found = []
         for number, places in starts.items():
-            item_id, item, budget = self._items[number]
+            item_id, item, budget, _ = self._items[number]
             best, first, last = None, None, None
             for place in [*sorted(places), None]:  # places close together share one look
                 if first is not None and (place is None or place > last + len(item)):
@@ -112,23 +128,27 @@ def find_leaks(
     benchmark: DataFrame,
     edit_share: float = 0.05,
     least_chars: int = 40,
+    least_bytes: int = 20,
     block_bytes: int = 4_000_000,
 ) -> DataFrame:
     """One row for each document and test item it holds: doc_id, item_id, edits.
 
     Letters' case, punctuation and layout don't count. Up to ``edit_share`` of an
-    item's characters may have been edited. Items under ``least_chars`` letters are
-    too common to prove anything and are left out. Null or empty texts hold nothing,
+    item's characters may have been edited; items under ``least_chars`` characters have to
+    appear exactly, as whole words. Items under ``least_bytes`` bytes are too common to prove
+    anything and are left out; a warning in the log gives their number. Null or empty texts hold nothing,
     as do all documents if the test set is empty. Repeated rows give repeated results.
     The test set is handled in blocks, so it may be of any size.
     """
     schema, found = "doc_id long, item_id long, edits int", None
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    left_out = 0
     for items in item_blocks(benchmark, block_bytes):
+        left_out += sum(not tells_enough(item["text"], least_bytes) for item in items)
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            finder = ItemFinder(shared.value, edit_share, least_chars)
+            finder = ItemFinder(shared.value, edit_share, least_chars, least_bytes)
             for batch in batches:
                 rows = [
                     (doc_id, *match)
@@ -142,6 +162,8 @@ def find_leaks(
 
         block = texts.mapInArrow(search, schema)
         found = block if found is None else found.unionByName(block)
+    if left_out:
+        logging.getLogger(__name__).warning("%d test items are too short to search for", left_out)
     return found
 
 
