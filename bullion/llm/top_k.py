@@ -84,7 +84,9 @@ def top_k(
     all_blocks = F.explode(F.sequence(F.lit(0), F.lit(left - 1)))
     asked = chosen.withColumn("q", F.pmod(deal, F.lit(left)).cast("int"))
     asked = asked.withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(right - 1))))
-    offered = rows.withColumn("c", F.pmod(deal, F.lit(right)).cast("int")).withColumn("q", all_blocks)
+    # Columns of their own: otherwise a step that reads fewer of them takes them from the candidates too.
+    offered = rows.select(*(F.col(name).alias(name) for name in rows.columns))
+    offered = offered.withColumn("c", F.pmod(deal, F.lit(right)).cast("int")).withColumn("q", all_blocks)
 
     def meet(ask: pa.Table, offer: pa.Table) -> pa.Table:
         found = []

@@ -161,3 +161,9 @@ def test_top_k_leaves_out_unusable_vectors(spark):
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == [
         (0, 1, 1, 2048), (0, 2, 20, 1060), (20, 1, 1, 2048), (20, 2, 0, 1060)
     ]
+
+
+def test_top_k_can_be_counted_without_its_columns(spark):
+    rows = [(i, [i / 50, 1 - i / 50]) for i in range(50)]
+    found = top_k.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), k=3)
+    assert found.count() == 9 and found.select("rank").count() == 9
