@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bullion.operators import resample as resample_ops
-from bullion.plans import audit, checks, landing, refresh
+from bullion.plans import audit, checks, landing, refresh, retention, vintages
 from bullion.plans import dashboard as dash
 from bullion.plans import instruments as inst
 from bullion.plans.marts import VALUATION_INPUTS, GoldModels
@@ -104,6 +104,12 @@ def valuation_index(spark: SparkSession, root: str) -> DataFrame:
     return _models(spark, root).valuation_index
 
 
+def valuation_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly valuation scores as known on each past day with a fetch."""
+    feeds = Feeds(spark, root)
+    return vintages.valuation_vintages(feeds.bars, feeds.series)
+
+
 def valuation_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Global scaling bounds of the valuation score."""
     return _models(spark, root).valuation_bounds
@@ -300,7 +306,8 @@ def ingest_history(spark: SparkSession, root: str) -> DataFrame:
     return audit.ingest_history(Feeds(spark, root).log)
 
 
-def _audit_log(spark: SparkSession) -> str:
+def audit_log(spark: SparkSession) -> str:
+    """Where landing runs log their outcomes."""
     return f"{shared_dir(spark)}/bullion/audit_log"
 
 
@@ -308,7 +315,7 @@ def landing_audit_rows(spark: SparkSession, root: str) -> DataFrame:
     """SUCCESS audit rows for every landed fetch, appended to the audit log and returned."""
     feeds = Feeds(spark, root)
     rows = audit.landing_audit_rows(feeds.bars, feeds.series, feeds.manifest)
-    audit.append_to_log(rows, _audit_log(spark))
+    audit.append_to_log(rows, audit_log(spark))
     return rows
 
 
@@ -348,7 +355,7 @@ def ingest_macro_series(spark: SparkSession, root: str) -> DataFrame:
     landed = series_src.ingest_macro_series(feeds.series, feeds.manifest)
     summary = landing_store(spark).write(landing.series_snapshots(feeds.series, feeds.manifest))
     listed = feeds.manifest.where(F.col("kind") == F.lit("series"))
-    audit.append_to_log(audit.source_outcomes(listed, summary), _audit_log(spark))
+    audit.append_to_log(audit.source_outcomes(listed, summary), audit_log(spark))
     return landed
 
 
@@ -362,6 +369,18 @@ def series_as_strings(spark: SparkSession, root: str) -> DataFrame:
     return series_src.series_as_strings(Feeds(spark, root).series)
 
 
+def feed_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Store the bar feed without old rows that newer fetches have replaced, and return it."""
+    store = snapshots.LandingStore(spark, run_dir(spark, "feeds"))
+    return retention.compact_feed(Feeds(spark, root).bars, store)
+
+
+def landing_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each landing table with its row count, newest first."""
+    feeds = Feeds(spark, root)
+    return retention.landing_versions(feeds.bars, feeds.series, feeds.manifest)
+
+
 # Snapshots and warehouse tables.
 
 def landing_store(spark: SparkSession) -> snapshots.LandingStore:

@@ -1,4 +1,8 @@
-"""Landing runs: every listed source's current rows written as its snapshot table."""
+"""Landing runs: every listed source's current rows written as its snapshot table.
+
+A run either lands what the raw feeds hold, or fetches from the services itself and lands
+each reply as it came.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bullion.operators.joins import lookup_join
-from bullion.schemas import BAR_HISTORY_COLUMNS
-from bullion.sources.bars import merge_bar_history
+from bullion.plans.audit import append_to_log
+from bullion.schemas import BAR_HISTORY, BAR_HISTORY_COLUMNS
+from bullion.sources.bars import latest_per_day, merge_bar_history
+from bullion.sources.fetch import Fetcher, fetch_sources, fetch_status, fetched_feed
 from bullion.sources.series import ingest_macro_series
 from bullion.sources.snapshots import LandingStore
 
@@ -58,3 +64,39 @@ def land_one(bars: DataFrame, series: DataFrame, manifest: DataFrame, table: str
     b = store.write(bar_snapshots(bars.where(F.col("source_id").isin(ids)), chosen))
     s = store.write(series_snapshots(series.where(F.col("source_id").isin(ids)), chosen))
     return b.unionByName(s)
+
+
+def _newer(replies: DataFrame, store: LandingStore) -> DataFrame:
+    """The replies (with ``target_table``) fetched after what their table already holds."""
+    held = store.current().select("target_table", F.col("fetched_at").alias("held_at"))
+    rows = lookup_join(replies, held, "target_table", "left")
+    return rows.where(F.col("held_at").isNull() | (F.col("ingested_at") > F.col("held_at"))).drop("held_at")
+
+
+def land_replies(bars: DataFrame, series: DataFrame, manifest: DataFrame, store: LandingStore) -> None:
+    """Land fetched rows: bars are merged into their table's snapshot, a series replaces its own.
+
+    Only tables with a reply newer than their snapshot are rewritten, so landing a
+    reply again changes nothing.
+    """
+    targets = manifest.select("source_id", "target_table")
+    new = _newer(lookup_join(merge_bar_history(bars), targets, "source_id", "inner"), store)
+    held = store.stacked(new.select("target_table").distinct(), BAR_HISTORY)
+    store.write(latest_per_day(held.unionByName(new), "target_table").select(*BAR_HISTORY_COLUMNS, "target_table"))
+    store.write(_newer(series_snapshots(series, manifest), store))
+
+
+def fetch_and_land(manifest: DataFrame, fetcher: Fetcher, store: LandingStore, log_path: str, out_path: str,
+                   **retries) -> DataFrame:
+    """Fetch every listed source, land what came back and log each outcome; returns the rows logged.
+
+    A source that fails, or whose reply is empty or can't be read, is logged with its own
+    error text; it keeps its earlier snapshot and stops no other source. Replies are kept
+    under ``out_path`` and landed before they are logged. So a run that stops in between can be
+    repeated: what it had landed stays as it is. ``retries`` go to ``fetch_sources``.
+    """
+    fetched = fetch_sources(manifest, fetcher, out_path, **retries)
+    land_replies(fetched_feed(fetched, "bars"), fetched_feed(fetched, "series"), manifest, store)
+    outcomes = fetch_status(fetched).select("source_id", "target_table", "row_count", "status", "error_message")
+    append_to_log(outcomes, log_path)
+    return outcomes

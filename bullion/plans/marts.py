@@ -108,9 +108,9 @@ def valuation_kept(summary: DataFrame) -> DataFrame:
     return summary.where(cond).withColumn("inv_fx", safe_divide(F.lit(1.0), "avg_fx_usd_eur"))
 
 
-def valuation_bounds(summary: DataFrame) -> DataFrame:
-    """Global minimum and maximum of reserves and of 1 / fx over the kept months (one row)."""
-    return valuation_kept(summary).agg(
+def valuation_bounds(summary: DataFrame, keys=()) -> DataFrame:
+    """Minimum and maximum of reserves and of 1 / fx over the kept months: one row, or one for each key."""
+    return valuation_kept(summary).groupBy(*keys).agg(
         F.min("total_gold_reserves_tonnes").alias("min_res"),
         F.max("total_gold_reserves_tonnes").alias("max_res"),
         F.min("inv_fx").alias("min_eur"),
@@ -118,14 +118,15 @@ def valuation_bounds(summary: DataFrame) -> DataFrame:
     )
 
 
-def valuation_index(summary: DataFrame, weights=(0.4, 0.3, 0.3), fallback: float = 0.5) -> DataFrame:
-    """0-100 valuation score per kept month.
+def valuation_index(summary: DataFrame, weights=(0.4, 0.3, 0.3), fallback: float = 0.5, keys=()) -> DataFrame:
+    """0-100 valuation score per kept month (and key, if several summaries are stacked under ``keys``).
 
     Reserves and 1 / fx are min-max scaled over all kept months (so new
     history can move old scores); the correlation enters as (1 - r) / 2.
     """
     kept = valuation_kept(summary)
-    scored = attach_stats(kept, valuation_bounds(summary)).select(
+    scored = attach_stats(kept, valuation_bounds(summary, keys), keys).select(
+        *keys,
         "month",
         "avg_gold_price_usd",
         weighted_score(

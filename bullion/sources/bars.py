@@ -51,12 +51,13 @@ def merge_bar_history(bars: DataFrame, sources: Iterable[str] | None = None) ->
     over its days, and each day holds at most one row per fetch and repeat.
     """
     b = only_sources(bars, sources).withColumn("day", bar_day("Date"))
-    latest = F.max("ingested_at").over(Window.partitionBy("source_id", "day"))
-    return (
-        b.withColumn("_latest", latest)
-        .where(F.col("ingested_at") == F.col("_latest"))
-        .select(*BAR_HISTORY_COLUMNS)
-    )
+    return latest_per_day(b).select(*BAR_HISTORY_COLUMNS)
+
+
+def latest_per_day(rows: DataFrame, key: str = "source_id") -> DataFrame:
+    """The rows of the latest fetch (greatest ingested_at) for each ``key`` and day."""
+    latest = F.max("ingested_at").over(Window.partitionBy(key, "day"))
+    return rows.withColumn("_latest", latest).where(F.col("ingested_at") == F.col("_latest")).drop("_latest")
 
 
 def bars_as_strings(bars: DataFrame) -> DataFrame:

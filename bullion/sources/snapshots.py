@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bullion.session import shared_dir
+from bullion.session import read_if_written, shared_dir
 
 
 class MissingTable(LookupError):
@@ -50,7 +50,7 @@ def point_table(spark: SparkSession, namespace: str, table: str, location: str,
     """
     ensure_namespace(spark, namespace)
     full = f"{_quote(namespace)}.{_quote(table)}"
-    present = table.lower() in existing if existing is not None else spark.catalog.tableExists(f"{namespace}.{table}")
+    present = table.lower() in existing if existing is not None else spark.catalog.tableExists(full)
     if present:
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{_sql_path(location)}'")
     else:
@@ -121,7 +121,9 @@ class LandingStore:
         rows.hint("rebalance", "target_table").write.mode("errorifexists").partitionBy("target_table").parquet(folder)
         schema = T.StructType([f for f in rows.schema.fields if f.name != "target_table"])
         written = spark.read.schema(rows.schema).parquet(folder)
-        file_folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
+        # File paths come percent-encoded; a plus sign stands for itself in them.
+        decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        file_folder = F.regexp_extract(decoded, r"^(.*)/[^/]*$", 1)
         pointers = written.groupBy("target_table").agg(
             F.lit(version).alias("version"),
             F.min(file_folder).alias("folder"),
@@ -140,16 +142,23 @@ class LandingStore:
         )
 
     def _pointer_rows(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(POINTERS).parquet(self.pointer_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], POINTERS)
+        pointers = read_if_written(self.spark, self.pointer_path, POINTERS)
+        return self.spark.createDataFrame([], POINTERS) if pointers is None else pointers
 
     def current(self) -> DataFrame:
         """The newest pointer of every landed table."""
         newest = F.max_by(F.struct(*[c for c in POINTERS.fieldNames() if c != "target_table"]), F.col("version"))
         return self._pointer_rows().groupBy("target_table").agg(newest.alias("p")).select("target_table", "p.*")
 
+    def superseded(self) -> DataFrame:
+        """target_table, version and folder of every snapshot that a newer one has replaced.
+
+        Readers that started earlier may still use them; clear them by a rule of the
+        storage once no such reader can be left.
+        """
+        newest = self.current().select("target_table", "version")
+        return self._pointer_rows().join(newest, ["target_table", "version"], "left_anti").select("target_table", "version", "folder")
+
     def _folders(self, names: list[str]) -> list[tuple[str, str, str]]:
         chosen = self.current().where(F.col("target_table").isin(names))
         return [(r["target_table"], r["folder"], r["schema_json"])
@@ -171,8 +180,30 @@ class LandingStore:
             return self.spark.createDataFrame([], schema)
         return functools.reduce(lambda a, b: a.unionByName(b), parts)
 
+    def stacked(self, tables: DataFrame, schema: T.StructType) -> DataFrame:
+        """The current snapshots of all tables that ``tables`` names in ``target_table``, with that column.
+
+        They are read by version folder, of which there is one for each run that left a
+        current snapshot, so thousands of tables cost no more than ten. Names never landed are skipped.
+        """
+        newest = self.current().join(tables.select("target_table"), "target_table", "left_semi")
+        newest = newest.select("target_table", F.col("version").alias("v"))
+        parts = T.StructType([*schema.fields, *(T.StructField(c, T.StringType()) for c in ("v", "target_table"))])
+        folders = [f"{self.root}/v={row['v']}" for row in newest.select("v").distinct().collect()]
+        if not folders:
+            return self.spark.createDataFrame([], parts).select(*schema.fieldNames(), "target_table")
+        rows = self.spark.read.option("basePath", self.root).schema(parts).parquet(*folders)
+        return rows.join(newest, ["v", "target_table"], "left_semi").select(*schema.fieldNames(), "target_table")
+
     def register(self, name: str, namespace: str = "landing") -> DataFrame:
-        """Make ``namespace.name`` a catalog table reading the current snapshot of ``name``."""
+        """Make ``namespace.name`` a catalog table reading the current snapshot of ``name``.
+
+        The catalog holds only names of ASCII letters, digits and underscores. Any other
+        name becomes a view of the session, under exactly that name.
+        """
+        if not re.fullmatch(r"\w+", name, re.ASCII):
+            self.table(name).createOrReplaceTempView(_quote(name))
+            return self.spark.table(_quote(name))
         found = self._folders([name])
         if not found:
             raise MissingTable(f"landing table {name!r} has no snapshot")

@@ -6,7 +6,13 @@ import zipfile
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from bullion.plans.landing import fetch_and_land
+from bullion.schemas import SOURCE_MANIFEST
 from bullion.sources.fetch import fetch_sources, fetch_status, fetch_with_retry, fetched_rows
+from bullion.sources.snapshots import LandingStore
 from bullion.sources.workbooks import load_report, parse_workbooks, read_sheet_rows, sheet_rows
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -78,7 +84,7 @@ def test_empty_answer_fails_without_retry():
         return pd.DataFrame()
 
     rows, attempts, error = fetch_with_retry(empty, "S", "series", sleep=lambda s: None)
-    assert rows is None and attempts == 1 and calls == ["S"] and "no data" in error
+    assert rows is None and attempts == 1 and calls == ["S"] and error == "No data for S"
 
 
 def answer(source_id, kind):
@@ -113,3 +119,66 @@ def test_malformed_reply_fails_its_own_source_only(spark, scratch):
     fetched = fetch_sources(manifest, reply, f"{scratch}/out")
     assert {r.source_id: r.status for r in fetch_status(fetched).collect()} == {"a": "SUCCESS", "b": "FAILED", "c": "FAILED"}
     assert [r.source_id for r in fetched_rows(fetched, "bars").collect()] == ["a"]
+
+
+@pytest.mark.parametrize("reply", [{"Close": [1.0]}, {"Date": ["2026-01-02", "soon"], "Close": [1.0, 2.0]}, {"Date": [None]}])
+def test_reply_that_names_no_day_is_malformed(spark, scratch, reply):
+    # The replies are made up for the test.
+    manifest = spark.createDataFrame([("a", "t_a", "bars")], "source_id string, target_table string, kind string")
+    fetched = fetch_sources(manifest, lambda source_id, kind: pd.DataFrame(reply), f"{scratch}/out")
+    status = fetch_status(fetched).first()
+    assert (status.status, status.row_count, status.attempts) == ("FAILED", 0, 1) and "Date" in status.error_message
+
+
+# What a made-up service knows, by day of the run: windows of daily bars, and a whole series.
+REPLIES = {
+    1: {"GOLD": [("2026-01-02", 10.0), ("2026-01-03", 11.0)], "OIL": [("2026-01-02", 5.0)], "RATE": [("2026-01", 0.1)]},
+    2: {"GOLD": [("2026-01-03", 11.5), ("2026-01-04", 12.0)], "RATE": [("2026-01", 0.2), ("2026-02", 0.3)]},
+}
+
+
+def service(day):
+    def fetch(source_id, kind):
+        if source_id == "DOWN" or (source_id == "OIL" and day == 2):
+            raise ConnectionError(f"{source_id} hung up")
+        rows = REPLIES[day].get(source_id, [])
+        columns = ["Date", "Close"] if kind == "bars" else ["period", "value"]
+        reply = pd.DataFrame(rows, columns=columns)
+        reply["ingested_at"] = pd.Timestamp(2026, 1, 10 + day)
+        return reply
+    return fetch
+
+
+def test_landing_run_lands_what_came_and_logs_every_outcome(spark, scratch):
+    manifest = spark.createDataFrame(
+        [("GOLD", "gold prices 50%", "bars", "", ""), ("OIL", "oil", "bars", "", ""), ("DOWN", "down", "bars", "", ""),
+         ("RATE", "rate", "series", "", ""), ("NEW", "new", "series", "", "")], SOURCE_MANIFEST)
+    store, log = LandingStore(spark, f"{scratch}/store"), f"{scratch}/log"
+    for number, day in enumerate((1, 2, 2)):
+        waits = {"sleep": lambda s: None}
+        outcomes = fetch_and_land(manifest, service(day), store, log, f"{scratch}/run{number}", **waits)
+        seen = {r.source_id: (r.status, r.row_count, r.error_message) for r in outcomes.collect()}
+        assert seen["GOLD"] == ("SUCCESS", 2, None) and seen["NEW"] == ("FAILED", 0, "No data for NEW")
+        assert seen["DOWN"] == ("FAILED", 0, "ConnectionError: DOWN hung up")
+        assert seen["OIL"][0] == ("SUCCESS" if day == 1 else "FAILED")
+        versions = {r.target_table: r.version for r in store.current().collect()}
+        if number == 1:
+            before = versions
+    # The third run repeats the second: it logs again and rewrites nothing.
+    assert versions == before and set(versions) == {"gold prices 50%", "oil", "rate"}
+    closes = {(r.day.day, r.Close) for r in store.table("gold prices 50%").collect()}
+    assert closes == {(2, 10.0), (3, 11.5), (4, 12.0)}
+    assert [r.Close for r in store.table("oil").collect()] == [5.0]
+    assert sorted(r.value for r in store.table("rate").collect()) == [0.2, 0.3]
+    logged = spark.read.parquet(log)
+    assert logged.count() == 15 and logged.where("last_updated is null").count() == 0
+
+
+@pytest.mark.parametrize("name", ["a b", "50%", "x-y", "v1.2", "é", "a+b", "plain_1", "it's", "tick`s", "a%20b"])
+def test_any_table_name_can_be_landed_read_and_registered(spark, scratch, name):
+    store = LandingStore(spark, f"{scratch}/store")
+    rows = spark.createDataFrame([("S", 1.5, name), ("T", 2.5, "other")], "source_id string, value double, target_table string")
+    store.write(rows.withColumn("ingested_at", F.localtimestamp()))
+    assert store.table(name).first()["value"] == 1.5
+    assert store.register(name, "landing_names").first()["value"] == 1.5
+    assert store.stacked(rows.where("value = 1.5"), T.StructType([T.StructField("value", T.DoubleType())])).collect() == [(1.5, name)]
