@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bullion.operators import resample as resample_ops
-from bullion.plans import audit, checks, landing, refresh, retention, vintages
+from bullion.plans import audit, checks, coverage, landing, refresh, retention, returns, vintages
 from bullion.plans import dashboard as dash
 from bullion.plans import instruments as inst
 from bullion.plans.marts import VALUATION_INPUTS, GoldModels
@@ -197,6 +197,26 @@ def gold_price_in_currencies(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reserve_accumulation(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly change of every area's official gold reserves, and since its records began."""
+    return inst.reserve_accumulation(reserves_by_area(spark, root))
+
+
+def driver_sensitivities(spark: SparkSession, root: str) -> DataFrame:
+    """How every instrument moves with the dollar, equities, the ten-year yield and the real rate together."""
+    return returns.driver_sensitivities(_all_bars(spark, root), _models(spark, root).stg_real_rates)
+
+
+def yearly_total_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly return of every instrument with dividends reinvested, beside gold's."""
+    return returns.yearly_total_returns(_all_bars(spark, root))
+
+
+def bar_history_by_day_count(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days, fetched days and stored days of every instrument and month."""
+    return coverage.bar_history_by_day_count(Feeds(spark, root).bars)
+
+
 def latest_values_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Latest usable close of every instrument."""
     return inst.latest_values_by_source(_all_bars(spark, root))
@@ -466,6 +486,11 @@ def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return workbooks.sheet_rows(workbooks.parse_workbooks(Feeds(spark, root).workbooks))
 
 
+def workbook_values(spark: SparkSession, root: str) -> DataFrame:
+    """Typed values of every downloaded workbook, with their series and periods."""
+    return workbooks.workbook_values(ingest_workbooks(spark, root))
+
+
 def workbook_load_report(spark: SparkSession, root: str) -> DataFrame:
     """Per downloaded file: loaded or not, sheet, rows and reason."""
     return workbooks.load_report(workbooks.parse_workbooks(Feeds(spark, root).workbooks))

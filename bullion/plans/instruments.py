@@ -8,7 +8,7 @@ more than one source's monthly rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bullion.functions.dates import bar_day, period_date, year_of
@@ -111,6 +111,25 @@ def reserves_by_area(series: DataFrame, manifest: DataFrame) -> DataFrame:
     ).select("source_id", "area", "frequency", "observation_date", "reserves_tonnes")
 
 
+def reserve_accumulation(reserves: DataFrame) -> DataFrame:
+    """Per reserves series and year: the last holding of the year, and its change since the year before and since the first.
+
+    ``reserves`` are the rows of reserves_by_area, of any frequency. A year without a holding leaves the next
+    year's change unknown; nothing is carried forward.
+    """
+    years = reserves.groupBy("source_id", year_of("observation_date").alias("year")).agg(
+        F.max("area").alias("area"),
+        F.max("observation_date").alias("last_period"),
+        F.max_by("reserves_tonnes", "observation_date").alias("holding_tonnes"),
+    )
+    by_year = Window.partitionBy("source_id").orderBy("year")
+    before = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("holding_tonnes").over(by_year))
+    return years.withColumns({
+        "change_tonnes": F.col("holding_tonnes") - before,
+        "accumulated_tonnes": F.col("holding_tonnes") - F.first("holding_tonnes").over(by_year),
+    })
+
+
 def gold_price_in_currencies(series: DataFrame, manifest: DataFrame, prices: DataFrame) -> DataFrame:
     """Monthly gold price in every currency with a monthly USD-per-unit series."""
     fx = series_of_measure(series, manifest, "fx", "monthly")

@@ -14,9 +14,11 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bullion.functions.dates import period_date
+
 PARSED_SCHEMA = (
     "path string, kind string, sheet string, row_no int, cells array<string>, rows long, error string"
 )
@@ -152,3 +154,35 @@ def load_report(parsed: DataFrame) -> DataFrame:
         F.col("rows").cast("long").alias("rows"),
         "error",
     )
+
+
+def label_date(label: Column) -> Column:
+    """The first day of the month or quarter that a row's label names: ``2024-05`` or ``Q2'24``; else NULL."""
+    quarter = F.concat(F.lit("20"), F.right(label, F.lit(2)), F.lit("-Q"), F.substring(label, 2, 1))
+    month = F.when(label.rlike(r"^\d{4}-\d\d\z"), label)
+    return period_date(F.coalesce(month, F.when(label.rlike(r"^Q[1-4]'\d\d\z"), quarter)))
+
+
+def cell_number(text: Column) -> Column:
+    """The number that a cell spells, white space around it ignored; NULL for any other text, never NaN."""
+    bare = F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+    return F.when(bare.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), bare.try_cast("double"))
+
+
+def workbook_values(rows: DataFrame, header_row: int = 4) -> DataFrame:
+    """One row for each filled cell below the header and right of the labels, with its series, period and value.
+
+    ``rows`` are those of sheet_rows. Column A holds labels, the header row the names of the series.
+    """
+    headers = rows.where(F.col("row_no") == header_row).select("path", F.col("cells").alias("headers"))
+    cells = rows.where(F.col("row_no") > header_row).join(headers, "path", "left")
+    cells = cells.select("path", "row_no", "headers", F.get("cells", F.lit(0)).alias("label"), F.posexplode("cells").alias("at", "text"))
+    return cells.where("at > 0 and text is not null").select(
+        "path",
+        "row_no",
+        (F.col("at") + 1).alias("column_no"),
+        F.get("headers", "at").alias("series"),
+        "label",
+        label_date(F.col("label")).alias("period"),
+        cell_number(F.col("text")).alias("value"),
+    )
