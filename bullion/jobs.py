@@ -145,12 +145,12 @@ def bar_history_merge(spark: SparkSession, root: str) -> DataFrame:
 
     The store belongs to the feed folder: each fetch of the feed not yet
     applied is upserted (only the touched buckets are rewritten), so a rerun
-    on an unchanged feed applies nothing. The result equals the merge of all
-    fetches.
+    on an unchanged feed applies nothing. Fetches that the feed has lost since leave the
+    history too. So the result always equals the merge of the feed's fetches.
     """
     feed_key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
     store = BarHistoryStore(spark, f"{shared_dir(spark)}/bullion/bar_history/{feed_key}")
-    store.apply_new_fetches(Feeds(spark, root).bars)
+    store.follow(Feeds(spark, root).bars)
     return store.read()
 
 

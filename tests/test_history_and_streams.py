@@ -1,5 +1,6 @@
 """Incremental upserts and streaming merges end equal to the batch merge."""
 
+import datetime
 import os
 import shutil
 
@@ -115,3 +116,65 @@ def test_new_checkpoint_on_an_old_store_repeats_nothing(spark, raw, scratch):
         stream = read_stream(spark, f"{scratch}/feed", "price_bars", files)
         start_bar_merge(stream, store, f"{scratch}/{checkpoint}").awaitTermination()
         assert same_rows(store.read(), merge_bar_history(raw))
+
+
+def test_store_follows_a_feed_that_was_replaced(spark, raw, scratch):
+    store = BarHistoryStore(spark, f"{scratch}/store", buckets=4, by_year=True)
+    fetches = raw.groupBy("source_id").agg(F.max("ingested_at").alias("ingested_at"))
+    without_latest = raw.join(fetches, ["source_id", "ingested_at"], "left_anti")
+    without_gold = raw.where("source_id <> 'AUX=F' and pmod(hash(Date), 3) > 0")
+    for feed in (raw, without_latest, raw, without_gold, raw.limit(1), raw.limit(0), raw):
+        store.follow(feed)
+        assert same_rows(store.read(), merge_bar_history(feed))
+        assert store.apply_new_fetches(feed) == 0
+
+
+def test_late_row_from_a_stream_joins_its_fetch(spark, scratch):
+    at = datetime.datetime(2026, 7, 1)
+    rows = [("G", "2026-01-02", None, None, None, close, None, 0.0, at) for close in (1.0, 2.0, 2.0, 3.0, float("nan"))]
+    bars = lambda *picked: spark.createDataFrame([rows[i] for i in picked], PRICE_BARS)
+    store = BarHistoryStore(spark, f"{scratch}/store")
+    store.upsert(bars(0, 1), "run-a:0", whole_fetches=True)
+    steps = [
+        ("one:0", (3,), "1.0 2.0 3.0"),  # a late row
+        ("one:0", (3,), "1.0 2.0 3.0"),  # the same batch again
+        ("one:1", (2,), "1.0 2.0 3.0"),  # known from the first run
+        ("one:2", (1,), "1.0 2.0 2.0 3.0"),  # but this writer has now brought it twice
+        ("two:0", (0, 1, 4), "1.0 2.0 2.0 3.0 nan"),  # another writer starts from the beginning
+        ("two:1", (2, 3), "1.0 2.0 2.0 3.0 nan"),
+    ]
+    for batch, picked, closes in steps:
+        store.upsert(bars(*picked), batch, whole_fetches=False)
+        assert " ".join(sorted(str(r.Close) for r in store.read().collect())) == closes
+
+
+def test_replaced_versions_go_after_the_next_upsert(spark, raw, scratch):
+    store = BarHistoryStore(spark, f"{scratch}/store", buckets=1)
+    for number in range(5):
+        before = store.read() if number else None
+        store.upsert(raw.where("source_id = 'AUX=F'"), f"run-{number}:0", whole_fetches=True)
+        assert before is None or before.count() > 0
+    assert len(os.listdir(f"{scratch}/store/versions")) <= 3
+
+
+def test_stream_stopped_midway_goes_on_where_it_was(spark, raw, scratch):
+    split_feed(raw, f"{scratch}/feed/price_bars.parquet")
+
+    class Stopped(RuntimeError):
+        pass
+
+    class Failing(BarHistoryStore):
+        """Stops once, after the third batch's history was written but before the stream knows."""
+
+        def upsert(self, bars, batch, whole_fetches):
+            super().upsert(bars, batch, whole_fetches)
+            if batch.endswith(":2"):
+                raise Stopped("made up for the test")
+
+    stream = lambda: read_stream(spark, f"{scratch}/feed", "price_bars", files_per_batch=1)
+    with pytest.raises(Exception, match="made up for the test"):
+        start_bar_merge(stream(), Failing(spark, f"{scratch}/store"), f"{scratch}/checkpoint").awaitTermination()
+    store = BarHistoryStore(spark, f"{scratch}/store")
+    assert not same_rows(store.read(), merge_bar_history(raw))
+    start_bar_merge(stream(), store, f"{scratch}/checkpoint").awaitTermination()
+    assert same_rows(store.read(), merge_bar_history(raw))
