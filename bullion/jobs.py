@@ -332,10 +332,10 @@ def audit_log(spark: SparkSession) -> str:
 
 
 def landing_audit_rows(spark: SparkSession, root: str) -> DataFrame:
-    """SUCCESS audit rows for every landed fetch, appended to the audit log and returned."""
+    """SUCCESS audit rows for every landed fetch; those of the feed not logged before are appended to the audit log."""
     feeds = Feeds(spark, root)
     rows = audit.landing_audit_rows(feeds.bars, feeds.series, feeds.manifest)
-    audit.append_to_log(rows, audit_log(spark))
+    audit.append_to_log(rows.withColumn("feed", F.lit(root)), audit_log(spark), ["feed", "source_id", "fetched_at"])
     return rows
 
 

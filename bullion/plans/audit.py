@@ -8,10 +8,13 @@ contributes only its fetch count to the windows below.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bullion.operators.joins import lookup_join
+from bullion.session import read_if_written
 
 FAILED = "FAILED"
 SUCCESS = "SUCCESS"
@@ -38,17 +41,20 @@ def landing_audit_rows(bars: DataFrame, series: DataFrame, manifest: DataFrame)
     )
 
 
-def append_to_log(rows: DataFrame, log_path: str) -> None:
+def append_to_log(rows: DataFrame, log_path: str, once_per: Sequence[str] = ()) -> None:
     """Append audit rows to the log at ``log_path``; the log is only ever appended to.
 
-    Rows carrying ``fetched_at`` instead of ``last_updated`` are stamped with
-    the time they are logged.
+    Rows without ``last_updated`` are stamped with the time they are logged. ``once_per``
+    names columns that tell what a row is about, such as its fetch: they are logged too, and rows about
+    something that the log already has are left out, so a run can be repeated.
     """
+    columns = ["source_id", "target_table", "last_updated", "row_count", "status", "error_message"]
     if "last_updated" not in rows.columns:
         rows = rows.withColumn("last_updated", F.localtimestamp())
-    rows.select("source_id", "target_table", "last_updated", "row_count", "status", "error_message").write.mode(
-        "append"
-    ).parquet(log_path)
+    if once_per:
+        logged = read_if_written(rows.sparkSession, log_path, rows.select(*once_per).schema)
+        rows = rows if logged is None else rows.join(logged.dropna(), [*once_per], "left_anti")
+    rows.select(*columns, *(c for c in once_per if c not in columns)).write.mode("append").parquet(log_path)
 
 
 def source_outcomes(manifest: DataFrame, landed: DataFrame) -> DataFrame:

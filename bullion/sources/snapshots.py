@@ -227,19 +227,25 @@ def require_table(table: str, available: DataFrame) -> None:
 def write_partitioned_by_month(df: DataFrame, path: str, month_col: str = "month") -> DataFrame:
     """Store a monthly table partitioned by month, sorted by month inside each file.
 
-    The write replaces all earlier content (static overwrite), so no stale
-    month survives. Returns the table read back with the input's schema, so
-    a month-range filter on it prunes partitions.
+    The rows go to a folder of their own, and one small write then makes it the
+    table's current version. So no stale month survives, and a failed write leaves the earlier
+    table. Returns the table read back with the input's schema, so a month-range filter on
+    it prunes partitions.
     """
-    (
-        df.hint("rebalance", month_col)
-        .sortWithinPartitions(month_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(month_col)
-        .parquet(path)
-    )
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    rows = df.hint("rebalance", month_col).sortWithinPartitions(month_col)
+    rows.write.partitionBy(month_col).parquet(f"{path}/versions/{version}")
+    df.sparkSession.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(f"{path}/current")
+    return read_partitioned(df.sparkSession, path, df.schema)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current version of a table that write_partitioned_by_month stored; empty if there is none."""
+    versions = read_if_written(spark, f"{path}/current", "version string")
+    newest = versions and versions.agg(F.max("version")).first()[0]
+    if not newest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/versions/{newest}").select(*schema.fieldNames())
 
 
 def write_by_table(df: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bullion import jobs
+from bullion.plans import audit
 from bullion.plans.refresh import daily_refresh
+from bullion.schemas import INGEST_LOG
 from bullion.sources import snapshots
 from bullion.sources.tables import Feeds
 
@@ -122,3 +124,26 @@ def test_history_job_is_a_noop_on_rerun(spark, sf0001):
     n = first.count()
     second = jobs.bar_history_merge(spark, sf0001)
     assert second.count() == n and first.exceptAll(second).count() == 0
+
+
+def test_failed_partitioned_write_leaves_the_old_table(spark, scratch):
+    months = spark.createDataFrame([(dt.date(2020, m, 1), float(m)) for m in (1, 2, 3)], "month date, value double")
+    snapshots.write_partitioned_by_month(months, scratch)
+    broken = months.withColumn("value", F.when(F.col("value") < 3, F.col("value")).otherwise(F.raise_error(F.lit("made up for the test")).cast("double")))
+    with pytest.raises(Exception, match="made up for the test"):
+        snapshots.write_partitioned_by_month(broken, scratch)
+    assert sorted(r.value for r in snapshots.read_partitioned(spark, scratch, months.schema).collect()) == [1.0, 2.0, 3.0]
+
+
+def test_each_fetch_is_logged_once(spark, scratch):
+    at = dt.datetime(2026, 7, 1)
+    rows = [(s, "t", at + dt.timedelta(days=d), 5, "SUCCESS", None) for s in "ab" for d in (0, 1)]
+    schema = "source_id string, target_table string, fetched_at timestamp_ntz, row_count long, status string, error_message string"
+    outcomes = [("a", "t", 0, "FAILED", "gone")]
+    fetch = ["source_id", "fetched_at"]
+    audit.append_to_log(spark.createDataFrame(rows[:3], schema), f"{scratch}/log", fetch)
+    audit.append_to_log(spark.createDataFrame(outcomes, "source_id string, target_table string, row_count long, status string, error_message string"), f"{scratch}/log")
+    for _ in range(2):
+        audit.append_to_log(spark.createDataFrame(rows, schema), f"{scratch}/log", fetch)
+    log = spark.read.schema(INGEST_LOG).parquet(f"{scratch}/log")
+    assert log.count() == 5 and log.where("status = 'SUCCESS'").count() == 4 and log.where("last_updated is null").count() == 0
