@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bullion.llm.graph import components
-from bullion.llm.tables import numbered, read_table, written
+from bullion.llm.tables import likely, numbered, read_table, written
 
 BUCKETS, BAND = 128, 4
 MANTISSA = 10
@@ -127,8 +127,9 @@ def full_sets(docs: DataFrame, needed: DataFrame, words: int) -> DataFrame:
             found = [shingle_set(text.as_py(), words).tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _binary(found)], ["doc_id", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    texts = texts.join(needed.select("doc_id").distinct(), "doc_id", "left_semi")
+    needed = written(needed.select("doc_id").distinct(), "near-needed")
+    texts = likely(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), needed, "doc_id")
+    texts = texts.join(needed, "doc_id", "left_semi")
     return written(texts.mapInArrow(sets, "doc_id long, shingles binary"), "near-sets")
 
 
@@ -277,10 +278,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     least = percent / 100 - 0.2
     rows = written(band_rows(firsts), "near-bands")
     leaders = rows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    stars = rows.join(leaders, "key").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    # Most bands belong to one document alone; only shared ones go on.
+    leaders = written(leaders.select("key", "a"), "near-leaders")
+    rows = written(likely(rows, leaders, "key").join(leaders, "key"), "near-shared")
+    stars = rows.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     links = links.union(confirmed(hopeful(stars, firsts, least), docs, words, percent))
     found = components(links).withColumnRenamed("node", "doc_id")
-    labelled = rows.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    labelled = rows.drop("a").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     rest = remaining_links(labelled, firsts, docs, words, percent, least)
     chains = found.select(F.col("component").alias("a"), F.col("doc_id").alias("b"))
     found = components(chains.union(rest)).withColumnRenamed("node", "doc_id")

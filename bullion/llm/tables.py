@@ -36,6 +36,21 @@ def numbered(docs: DataFrame, job: str) -> DataFrame:
     return written(rows.withColumn("_row", F.monotonically_increasing_id()), job)
 
 
+def likely(rows: DataFrame, wanted: DataFrame, column: str, words: int = 1 << 18) -> DataFrame:
+    """``rows`` without most of those whose ``column`` isn't among the values of ``wanted``.
+
+    The wanted values are marked as bits in at most ``words`` words of 64, however many there are, so
+    the marks can be sent to every task. Rows then go before a shuffle that a join would need. A
+    join still has to follow: some others share a bit with a wanted value.
+    """
+    hashed = F.xxhash64(F.col(column), F.lit("mark"))
+    word, bit = F.pmod(hashed, F.lit(words)).cast("int"), F.pmod(F.shiftright(hashed, 32), F.lit(64)).cast("int")
+    marks = wanted.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit"))
+    marks = F.broadcast(marks.groupBy("_word").agg(F.bit_or("_bit").alias("_bits")))
+    marked = rows.withColumn("_word", word).join(marks, "_word")
+    return marked.where(F.call_function("getbit", "_bits", bit) == 1).select(rows.columns)
+
+
 def remainder(column: str, divisor: int):
     """crc32 of an id written as text, modulo ``divisor``: a split that never moves."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
