@@ -9,10 +9,10 @@ Everything here is DataFrame and SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bullion.llm.tables import numbered, read_table, written
+from bullion.llm.tables import likely, numbered, read_table, written
 
 # A line's place in the collection as one number.
 PLACE = "cast(_row as decimal(20, 0)) * 4294967296 + line_no"
@@ -59,16 +59,14 @@ def deletion_keys(lines: DataFrame) -> DataFrame:
 def edited_copies(lines: DataFrame) -> DataFrame:
     """The places of the distinct ``lines`` (place, line) that are one edit away from an earlier one.
 
-    A group of equal keys only gives its earliest lines, so its size doesn't matter;
-    the distance to those is checked at the end.
+    A line only looks at the earliest of each group of equal keys. As the lines are distinct, a group
+    has no more of them than there are characters to put in one place.
     """
     keys = deletion_keys(lines).withColumn("exchanged", F.expr("side = 0"))
-    firsts = [F.min(F.when(F.col("side") == side, F.col("place"))).alias(f"first_{side}") for side in (0, 1, 2)]
-    groups = keys.groupBy("key", "exchanged").agg(F.min("place").alias("least"), F.max("place").alias("most"), *firsts)
-    groups = groups.where("least < most and (exchanged or (first_1 is not null and first_2 is not null))")
-    earlier = F.expr("case side when 0 then first_0 when 1 then first_2 else first_1 end")
-    pairs = keys.join(groups, ["key", "exchanged"]).where(earlier < F.col("place"))
-    pairs = pairs.select("place", earlier.alias("earlier")).distinct()
+    group = Window.partitionBy("key", "exchanged")
+    first = [F.min(F.when(F.col("side") == side, F.col("place"))).over(group) for side in (0, 1, 2)]
+    earlier = F.when(F.col("side") == 0, first[0]).when(F.col("side") == 1, first[2]).otherwise(first[1])
+    pairs = keys.select("place", earlier.alias("earlier")).where("earlier < place").distinct()
     others = lines.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line"))
     close = F.levenshtein("line", "earlier_line", 1).between(0, 1)
     return pairs.join(lines, "place").join(others, "earlier").where(close).select("place").distinct()
@@ -82,8 +80,10 @@ def first_lines(docs: DataFrame, least_chars: int) -> DataFrame:
     distinct = written(distinct.select("place", "halves"), "lines")
     halves = distinct.select("place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("place").alias("least"), F.max("place").alias("most"))
-    likely = halves.join(shared.where("least < most"), "half", "left_semi").select("place").distinct()
-    texts = lines.join(likely, "place", "left_semi")
+    shared = written(shared.where("least < most").select("half"), "shared-halves")
+    chosen = likely(halves, shared, "half").join(shared, "half", "left_semi")
+    chosen = written(chosen.select("place").distinct(), "likely-places")
+    texts = likely(lines, chosen, "place").join(chosen, "place", "left_semi")
     return distinct.select("place").join(edited_copies(written(texts, "likely-lines")), "place", "left_anti")
 
 
