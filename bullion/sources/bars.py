@@ -26,7 +26,7 @@ def ingest_daily_bars(bars: DataFrame, manifest: DataFrame) -> DataFrame:
     """Land raw bars: every row kept, Date reduced to its local calendar day.
 
     The manifest's target_table is attached (NULL for unlisted sources). The
-    manifest is a lookup table: it is broadcast after a size check, so the
+    manifest is a lookup table: Spark broadcasts it if it is small, and then the
     most-fetched instrument never lands in a single join task.
     """
     landed = bars.select(
