@@ -24,6 +24,7 @@ ANCHOR = 32  # bytes; longer ones meet by chance less often, but cut texts into
 # A stretch: ``count`` windows in a row with one anchor. ``tag`` tells rows that share a doc_id apart.
 STRETCH = np.dtype([("key", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("count", "<u4"), ("tag", "<u2")])
 CUT = np.dtype([("doc", "<i8"), ("start", "<u4"), ("end", "<u4"), ("tag", "<u2")])
+DOC = np.dtype([("doc", "<i8"), ("length", "<i8"), ("known", "?")])
 PACKED = "part long, data binary"
 
 
@@ -145,6 +146,38 @@ def part_count(texts: DataFrame) -> int:
     return 1 + max(math.isqrt(size // 40_000), size // 64_000_000)
 
 
+def packed_texts(texts: DataFrame, parts: int) -> DataFrame:
+    """The documents packed by part: shuffling them compressed takes less than half the room."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id")
+            docs = np.zeros(len(ids), DOC)
+            docs["doc"], docs["known"] = ids.fill_null(0).to_numpy(zero_copy_only=False), ids.is_valid().to_numpy(False)
+            data = [text.as_py().encode("utf-8", "replace") for text in batch.column("text")]
+            docs["length"] = [len(text) for text in data]
+            part = doc_part(docs["doc"], parts)
+            order = np.argsort(part, kind="stable")
+            out = []
+            for rows in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
+                head = docs[rows].tobytes()
+                out.append((int(part[rows[0]]), squeezed(len(rows).to_bytes(8, "little") + head + b"".join([data[i] for i in rows]))))
+            yield _batch(out)
+
+    return texts.mapInArrow(place, PACKED)
+
+
+def opened_texts(packed: pa.Table) -> Iterator[tuple[int | None, bytes]]:
+    """doc_id and text of each document in ``packed``."""
+    for data in packed["data"]:
+        data = unsqueezed(data.as_buffer())
+        count = int.from_bytes(data[:8], "little")
+        docs = np.frombuffer(data, DOC, count, 8)
+        ends = (8 + docs.nbytes + np.cumsum(docs["length"])).tolist()
+        for doc, known, start, end in zip(docs["doc"].tolist(), docs["known"].tolist(), [8 + docs.nbytes, *ends], ends):
+            yield doc if known else None, data[start:end]
+
+
 def doc_part(doc: np.ndarray, parts: int) -> np.ndarray:
     mixed = doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     return ((mixed >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
@@ -154,12 +187,8 @@ def tag(data: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(data, digest_size=2).digest(), "little")
 
 
-def stretches(texts: list[bytes], docs: list[int], width: int) -> np.ndarray:
-    """The stretches of all ``texts`` at least ``width`` bytes long."""
-    lengths = np.array([len(text) for text in texts])
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    if len(data) < width:
-        return np.zeros(0, STRETCH)
+def anchor_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``ANCHOR`` bytes from each position of ``data`` on."""
     # Hashes of 1, 2, 4, 8, 16 and then 32 bytes from each position on.
     base = 0x100000001B3
     hashes = data.astype(np.uint64) + np.uint64(1)
@@ -168,6 +197,16 @@ def stretches(texts: list[bytes], docs: list[int], width: int) -> np.ndarray:
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def stretches(texts: list[bytes], docs: list[int], width: int) -> np.ndarray:
+    """The stretches of all ``texts`` at least ``width`` bytes long."""
+    lengths = np.array([len(text) for text in texts])
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    if len(data) < width:
+        return np.zeros(0, STRETCH)
+    hashes = anchor_hashes(data)
     least, span = hashes, width - ANCHOR + 1
     size = 1
     while 2 * size <= span:
@@ -207,12 +246,44 @@ def held_before(texts: list[bytes], docs: np.ndarray, width: int) -> list[np.nda
     return [result[start : start + length - width + 1] for start, length in zip(starts, lengths)]
 
 
+def with_partners(texts: list[bytes], keys: np.ndarray, width: int) -> np.ndarray:
+    """Which of the distinct ``texts`` may share a window with another one of the same key.
+
+    A window that two texts share holds their anchor, and at least half of its other bytes lie on
+    one side of it. So texts that agree with no other text on that many bytes next to the anchor,
+    on either side, have no partner and need no sorting.
+    """
+    lengths = np.array([len(text) for text in texts])
+    ends = np.cumsum(lengths)
+    row = np.repeat(np.arange(len(texts)), lengths)
+    hashes = anchor_hashes(np.frombuffer(b"".join(texts), np.uint8))
+    row = row[: len(hashes)]
+    found = np.flatnonzero(hashes == keys[row])
+    row = row[found]
+    at, half = found - (ends - lengths)[row], (width - ANCHOR + 1) // 2
+    beside: dict[tuple, int] = {}
+    paired = np.zeros(len(texts), bool)
+    for i, key, start in zip(row.tolist(), keys[row].tolist(), at.tolist()):
+        text, stop = texts[i], start + ANCHOR
+        sides = []
+        if start >= half:
+            sides.append((key, 0, text[start - half : start]))
+        if stop + half <= len(text):
+            sides.append((key, 1, text[stop : stop + half]))
+        for side in sides:
+            other = beside.setdefault(side, i)
+            if other != i:
+                paired[i] = paired[other] = True
+    return paired
+
+
 def repeated_cuts(rows: np.ndarray, texts: list[bytes], width: int, most: int = 10_000) -> Iterator[np.ndarray]:
     """Where stretches hold windows of an earlier document, for stretches that are sorted by key.
 
     About ``most`` bytes are sorted at a time, which keeps the sort within the processor's cache.
     Equal stretches are sorted once, for the earliest document that has them. Where all stretches
-    with a key are equal, none is: that document is the first to hold each of their windows.
+    with a key are equal, or one differs from all others beside the anchor, none is: that document is
+    the first to hold each of their windows.
     """
     at, keys, docs = 0, rows["key"].tolist(), rows["doc"].tolist()
     while at < len(rows):
@@ -233,9 +304,11 @@ def repeated_cuts(rows: np.ndarray, texts: list[bytes], width: int, most: int =
         change = np.diff(np.array(owner_key, np.uint64)) != 0
         alone = np.concatenate(([True], change)) & np.concatenate((change, [True]))
         compared = np.flatnonzero(~alone)
+        unlike = list(distinct)
+        if len(compared):
+            compared = compared[with_partners([unlike[i] for i in compared], np.array(owner_key, np.uint64)[compared], width)]
         held = [np.full(len(text) - width + 1, doc) for text, doc in zip(distinct, first)]
         if len(compared):
-            unlike = list(distinct)
             found = held_before([unlike[i] for i in compared], np.array(first)[compared], width)
             for i, least in zip(compared, found):
                 held[i] = least
@@ -301,7 +374,7 @@ def shared_stretches(texts: DataFrame, width: int, parts: int) -> DataFrame:
     return texts.mapInArrow(anchors, PACKED).groupBy("part").applyInArrow(shared, PACKED)
 
 
-def repeated_spans(texts: DataFrame, width: int, parts: int) -> DataFrame:
+def repeated_spans(texts: DataFrame, packed: DataFrame, width: int, parts: int) -> DataFrame:
     """The spans of each document that repeat windows of earlier ones, packed by part."""
     shared = written(shared_stretches(texts, width, parts), "shared-stretches")
 
@@ -309,9 +382,9 @@ def repeated_spans(texts: DataFrame, width: int, parts: int) -> DataFrame:
         """Sends the text of each shared stretch to the part of its anchor."""
         rows = unpack(packed["data"].to_pylist(), STRETCH)
         data = {}
-        for doc, text in zip(docs["doc_id"].to_pylist(), docs["text"]):
-            text = text.as_py().encode("utf-8", "replace")
-            data[doc, tag(text)] = text
+        for doc, text in opened_texts(docs):
+            if doc is not None:
+                data[doc, tag(text)] = text
         part = (rows["key"] % np.uint64(parts)).astype(np.int64)
         order = np.lexsort((rows["key"], part))
         rows, part, out = rows[order], part[order], []
@@ -338,7 +411,7 @@ def repeated_spans(texts: DataFrame, width: int, parts: int) -> DataFrame:
         cuts = np.concatenate(cuts) if cuts else np.zeros(0, CUT)
         return pa.Table.from_batches([_batch(list(dealt(cuts, doc_part(cuts["doc"], parts))))])
 
-    sent = texts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(copied, PACKED)
+    sent = packed.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(copied, PACKED)
     return written(sent.groupBy("part").applyInArrow(sorted_out, PACKED), "repeated-spans")
 
 
@@ -353,14 +426,8 @@ def remove_repeated_strings(docs: DataFrame, width: int = 50) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     parts = part_count(texts)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
-            columns = [*batch.columns, pa.array(doc_part(ids, parts))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "part"])
-
-    texts = texts.mapInArrow(place, "doc_id long, text string, part long")
-    spans = repeated_spans(texts.where("doc_id is not null"), width, parts)
+    packed = packed_texts(texts, parts)
+    spans = repeated_spans(texts.where("doc_id is not null"), packed, width, parts)
 
     def cleaned(docs: pa.Table, packed: pa.Table) -> pa.Table:
         cuts = unpack(packed["data"].to_pylist(), CUT)
@@ -368,8 +435,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 50) -> DataFrame:
         edges = np.flatnonzero((np.diff(cuts["doc"]) != 0) | (np.diff(cuts["tag"]) != 0)) + 1
         of = {(int(c["doc"][0]), int(c["tag"][0])): c for c in np.split(cuts, edges) if len(c)}
         rows = []
-        for doc, text in zip(docs["doc_id"].to_pylist(), docs["text"]):
-            text = text.as_py().encode("utf-8", "replace")
+        for doc, text in opened_texts(docs):
             own, kept, spans = of.get((doc, tag(text))), text, 0
             if own is not None:
                 depth = np.zeros(len(text) + 1, np.int64)
@@ -385,7 +451,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 50) -> DataFrame:
 
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return texts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(cleaned, schema)
+    return packed.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(cleaned, schema)
 
 
 def deduplicated_strings(spark, folder: str) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from bullion.session import run_dir
 
+# Has Spark delete an action's shuffle files when the action ends, not when the driver collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``."""
@@ -17,11 +20,17 @@ def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once under the shared folder and read back.
 
     Later steps then start from files every executor can reach, so a lost
-    executor costs a reread and not the whole lineage.
+    executor costs a reread and not the whole lineage. The shuffle files behind
+    the table are of no more use then and make room for those of the next step.
     """
     spark = df.sparkSession
     path = run_dir(spark, job)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
