@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bullion.llm.graph import components
 from bullion.llm.tables import likely, numbered, read_table, written
+from bullion.llm.tokenizing import forget_words
 
 BUCKETS, BAND = 128, 4
 MANTISSA = 10
@@ -77,6 +78,7 @@ def document_sketches(docs: DataFrame, words: int) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
+        forget_words()
         for batch in batches:
             sets = [shingle_set(text.as_py(), words) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(

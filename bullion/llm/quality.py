@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bullion.llm.tables import numbered, read_table, remainder, written
+from bullion.llm.tokenizing import forget_words
 
 MARKS = re.compile(r"[^\w\s]")
 STATISTICS = 14
@@ -61,6 +62,7 @@ def document_statistics(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     names = list(dict.fromkeys(["doc_id", key]))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in batches:
             rows = [statistics(text.as_py()) for text in batch.column("text")]
             values = pa.array(rows, pa.list_(pa.float64()))

@@ -79,3 +79,8 @@ class WordEncoder:
 def word_encoder(path: str) -> WordEncoder:
     """One encoder for each Python worker, kept from task to task."""
     return WordEncoder(path)
+
+
+def forget_words() -> None:
+    """Frees the encoder that earlier tasks left in this Python worker, for tasks that need none."""
+    word_encoder.cache_clear()
