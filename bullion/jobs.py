@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bullion.operators import resample as resample_ops
-from bullion.plans import audit, checks, coverage, landing, refresh, retention, returns, vintages
+from bullion.plans import audit, checks, coverage, havens, landing, published, refresh, repairs, retention, returns, vintages
 from bullion.plans import dashboard as dash
 from bullion.plans import instruments as inst
 from bullion.plans.marts import VALUATION_INPUTS, GoldModels
@@ -401,6 +401,36 @@ def landing_versions(spark: SparkSession, root: str) -> DataFrame:
     return retention.landing_versions(feeds.bars, feeds.series, feeds.manifest)
 
 
+def correlation_regimes(spark: SparkSession, root: str) -> DataFrame:
+    """Spells in which gold moved against each area's real rate, and those in which it didn't."""
+    return havens.correlation_regimes(price_rate_correlation_by_area(spark, root))
+
+
+def drawdowns_vs_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Every fall of every instrument from a peak, and what gold did meanwhile."""
+    return havens.drawdowns_vs_gold(_all_bars(spark, root))
+
+
+def fetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The trading days every listed instrument still lacks, as ranges to fetch."""
+    feeds = Feeds(spark, root)
+    return repairs.fetch_plan(feeds.manifest, feeds.bars)
+
+
+def bar_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Bars that can't be right, each with a reason; all others are merged into a clean history beside them."""
+    base = run_dir(spark, "bar_quarantine")
+    return repairs.quarantine_bars(Feeds(spark, root).bars, f"{base}/quarantine", f"{base}/history")
+
+
+def fetch_rollback(spark: SparkSession, root: str) -> DataFrame:
+    """The stored bar history after fetches that the audit log doesn't confirm were taken out."""
+    feeds = Feeds(spark, root)
+    store = BarHistoryStore(spark, run_dir(spark, "fetch_rollback"))
+    store.follow(feeds.bars)
+    return repairs.roll_back_fetches(store, feeds.bars, feeds.log)
+
+
 # Snapshots and warehouse tables.
 
 def landing_store(spark: SparkSession) -> snapshots.LandingStore:
@@ -491,6 +521,11 @@ def workbook_values(spark: SparkSession, root: str) -> DataFrame:
     return workbooks.workbook_values(ingest_workbooks(spark, root))
 
 
+def spreadsheet_series_vs_price(spark: SparkSession, root: str) -> DataFrame:
+    """Which published spreadsheet series move with the gold price."""
+    return published.spreadsheet_series_vs_price(workbook_values(spark, root), stg_prices(spark, root))
+
+
 def workbook_load_report(spark: SparkSession, root: str) -> DataFrame:
     """Per downloaded file: loaded or not, sheet, rows and reason."""
     return workbooks.load_report(workbooks.parse_workbooks(Feeds(spark, root).workbooks))
