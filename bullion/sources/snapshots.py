@@ -91,11 +91,12 @@ class LandingStore:
     """Landing snapshots under one shared folder, named through a pointer table.
 
     Each write puts the new rows of every table it touches into a fresh
-    version folder (partitioned by table, in one job), then appends one
+    version folder (sorted by table, in one job), then appends one
     pointer row per written table, (target_table, version, folder, ...), to
-    the store's pointer table in a second, small job. A table name reads the
-    folder of its newest pointer. The driver's work per run is constant, not
-    one catalog call per table, so thousands of sources land as cheaply as ten.
+    the store's pointer table in a second, small job. A table name reads its
+    rows from the folder of its newest pointer, where Parquet statistics let it skip
+    those of other tables. The number of files follows the rows, not the
+    tables, so thousands of sources land as cheaply as ten.
 
     A failed or empty write appends no pointer, so readers keep the previous
     snapshot; a half-written version folder is never pointed at.
@@ -116,21 +117,23 @@ class LandingStore:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         folder = f"{self.root}/v={version}"
         rows = df.where(F.col("target_table").isNotNull())
-        # Rebalance by table: adaptive execution gives each table's folder few files,
+        # Rebalance by table: adaptive execution keeps a table's rows in few files,
         # splitting a table whose rows would overload one task.
-        rows.hint("rebalance", "target_table").write.mode("errorifexists").partitionBy("target_table").parquet(folder)
+        together = rows.hint("rebalance", "target_table").sortWithinPartitions("target_table")
+        together.write.mode("errorifexists").parquet(folder)
         schema = T.StructType([f for f in rows.schema.fields if f.name != "target_table"])
         written = spark.read.schema(rows.schema).parquet(folder)
-        # File paths come percent-encoded; a plus sign stands for itself in them.
-        decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        file_folder = F.regexp_extract(decoded, r"^(.*)/[^/]*$", 1)
-        pointers = written.groupBy("target_table").agg(
+        # By source first: numbers alone are aggregated without sorting the rows.
+        sources = written.groupBy("target_table", "source_id").agg(
+            F.max(F.col(fetched_col).cast("timestamp_ntz")).alias("fetched_at"), F.count(F.lit(1)).alias("rows")
+        )
+        pointers = sources.groupBy("target_table").agg(
             F.lit(version).alias("version"),
-            F.min(file_folder).alias("folder"),
+            F.lit(folder).alias("folder"),
             F.lit(schema.json()).alias("schema_json"),
             F.min("source_id").alias("source_id"),
-            F.max(fetched_col).cast("timestamp_ntz").alias("fetched_at"),
-            F.count(F.lit(1)).alias("rows"),
+            F.max("fetched_at").alias("fetched_at"),
+            F.sum("rows").alias("rows"),
         )
         # Each run's pointers go to their own version folder, so a run reads back only its own.
         run_pointers = f"{self.pointer_path}/version={version}"
@@ -151,31 +154,35 @@ class LandingStore:
         return self._pointer_rows().groupBy("target_table").agg(newest.alias("p")).select("target_table", "p.*")
 
     def superseded(self) -> DataFrame:
-        """target_table, version and folder of every snapshot that a newer one has replaced.
+        """target_table, version and folder of every snapshot in a folder that no table reads any longer.
 
-        Readers that started earlier may still use them; clear them by a rule of the
+        A folder holds all tables of its run, so it stays in use until the last of them is
+        replaced. Readers that started earlier may still use those listed; clear them by a rule of the
         storage once no such reader can be left.
         """
-        newest = self.current().select("target_table", "version")
-        return self._pointer_rows().join(newest, ["target_table", "version"], "left_anti").select("target_table", "version", "folder")
+        used = self.current().select("folder")
+        return self._pointer_rows().join(used, "folder", "left_anti").select("target_table", "version", "folder")
 
-    def _folders(self, names: list[str]) -> list[tuple[str, str, str]]:
+    def _found(self, names: list[str]) -> dict[str, tuple[str, T.StructType]]:
+        """The version folder and the columns of the current snapshot of each of ``names`` that was landed."""
         chosen = self.current().where(F.col("target_table").isin(names))
-        return [(r["target_table"], r["folder"], r["schema_json"])
-                for r in chosen.select("target_table", "folder", "schema_json").collect()]
+        return {r["target_table"]: (f"{self.root}/v={r['version']}", T.StructType.fromJson(json.loads(r["schema_json"])))
+                for r in chosen.select("target_table", "version", "schema_json").collect()}
+
+    def _read(self, name: str, folder: str, schema: T.StructType) -> DataFrame:
+        rows = self.spark.read.schema(T.StructType([*schema.fields, POINTERS["target_table"]])).parquet(folder)
+        return rows.where(F.col("target_table") == F.lit(name)).select(*map(_quote, schema.fieldNames()))
 
     def table(self, name: str) -> DataFrame:
         """The current snapshot of ``name``; MissingTable if it was never landed."""
-        found = self._folders([name])
+        found = self._found([name])
         if not found:
             raise MissingTable(f"landing table {name!r} has no snapshot")
-        _, folder, schema_json = found[0]
-        return self.spark.read.schema(T.StructType.fromJson(json.loads(schema_json))).parquet(folder)
+        return self._read(name, *found[name])
 
     def tables(self, names: list[str], schema) -> DataFrame:
         """The current snapshots of ``names`` stacked (names never landed are skipped)."""
-        parts = [self.spark.read.schema(T.StructType.fromJson(json.loads(s))).parquet(f)
-                 for _, f, s in sorted(self._folders(names))]
+        parts = [self._read(name, *where) for name, where in sorted(self._found(names).items())]
         if not parts:
             return self.spark.createDataFrame([], schema)
         return functools.reduce(lambda a, b: a.unionByName(b), parts)
@@ -187,16 +194,19 @@ class LandingStore:
         current snapshot, so thousands of tables cost no more than ten. Names never landed are skipped.
         """
         newest = self.current().join(tables.select("target_table"), "target_table", "left_semi")
-        newest = newest.select("target_table", F.col("version").alias("v"))
+        # Stores of earlier releases have a folder for each table below the version folder; Spark reads the two kinds apart.
+        split = F.col("folder").contains("/target_table=").alias("split")
+        newest = newest.select("target_table", F.col("version").alias("v"), split)
         parts = T.StructType([*schema.fields, *(T.StructField(c, T.StringType()) for c in ("v", "target_table"))])
-        folders = [f"{self.root}/v={row['v']}" for row in newest.select("v").distinct().collect()]
-        if not folders:
-            return self.spark.createDataFrame([], parts).select(*schema.fieldNames(), "target_table")
-        rows = self.spark.read.option("basePath", self.root).schema(parts).parquet(*folders)
+        versions = newest.select("v", "split").distinct().collect()
+        rows = self.spark.createDataFrame([], parts)
+        for kind in {row["split"] for row in versions}:
+            folders = [f"{self.root}/v={row['v']}" for row in versions if row["split"] == kind]
+            rows = rows.unionByName(self.spark.read.option("basePath", self.root).schema(parts).parquet(*folders))
         return rows.join(newest, ["v", "target_table"], "left_semi").select(*schema.fieldNames(), "target_table")
 
     def register(self, name: str, namespace: str = "landing") -> DataFrame:
-        """Make ``namespace.name`` a catalog table reading the current snapshot of ``name``.
+        """Make ``namespace.name`` a catalog view reading the current snapshot of ``name``.
 
         The catalog holds only names of ASCII letters, digits and underscores. Any other
         name becomes a view of the session, under exactly that name.
@@ -204,12 +214,18 @@ class LandingStore:
         if not re.fullmatch(r"\w+", name, re.ASCII):
             self.table(name).createOrReplaceTempView(_quote(name))
             return self.spark.table(_quote(name))
-        found = self._folders([name])
+        found = self._found([name])
         if not found:
             raise MissingTable(f"landing table {name!r} has no snapshot")
-        _, folder, schema_json = found[0]
-        point_table(self.spark, namespace, name, folder, schema=T.StructType.fromJson(json.loads(schema_json)))
-        return self.spark.table(f"{_quote(namespace)}.{_quote(name)}")
+        folder, schema = found[name]
+        ensure_namespace(self.spark, namespace)
+        full = f"{_quote(namespace)}.{_quote(name)}"
+        if self.spark.catalog.tableExists(full) and self.spark.catalog.getTable(full).tableType != "VIEW":
+            # Earlier releases registered a table over the snapshot's files; dropping its name leaves them.
+            self.spark.sql(f"DROP TABLE {full}")
+        columns = ", ".join(map(_quote, schema.fieldNames()))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT {columns} FROM parquet.{_quote(folder)} WHERE target_table = '{name}'")
+        return self.spark.table(full)
 
 
 def require_table(table: str, available: DataFrame) -> None:

@@ -47,6 +47,21 @@ def test_newest_snapshot_wins_and_untouched_tables_keep_theirs(spark, scratch):
         store.table("t_never")
 
 
+def test_files_of_a_landing_follow_its_rows_not_its_tables(spark, scratch):
+    store = snapshots.LandingStore(spark, f"{scratch}/snap_many")
+    names = F.format_string("t_%03d", F.col("id") % 300)
+    rows = spark.range(900).select(names.alias("source_id"), names.alias("target_table"), "id", F.localtimestamp().alias("ingested_at"))
+    assert {r.rows for r in store.write(rows).collect()} == {3}
+    files = spark.read.parquet(f"{store.root}/v={store.current().first()['version']}").inputFiles()
+    assert len(files) <= 8
+    assert sorted(r.id for r in store.table("t_007").collect()) == [7, 307, 607]
+    # One table's newer snapshot leaves the shared folder in use; only replacing all frees it.
+    store.write(rows.where("id = 7"))
+    assert [r.id for r in store.table("t_007").collect()] == [7] and store.superseded().isEmpty()
+    store.write(rows)
+    assert store.superseded().count() == 301
+
+
 def test_missing_table_lists_available_tables(spark):
     available = spark.createDataFrame([("t_a",), ("t_b",)], "target_table string")
     snapshots.require_table("t_a", available)
