@@ -17,6 +17,16 @@ def lookup_join(big: DataFrame, small: DataFrame, on: str | Sequence[str], how:
     return big.join(small, on, how)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` to all of the session's shuffle partitions.
+
+    Left alone, adaptive execution merges partitions by their compressed size, and rows that
+    compress well then fill a task's memory when they are sorted. Windows and aggregates
+    over the same keys need no further shuffle.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def align(
     left: DataFrame,
     right: DataFrame,

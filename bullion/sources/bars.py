@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bullion.functions.dates import bar_day
 from bullion.functions.numeric import nan_to_null
-from bullion.operators.joins import lookup_join
+from bullion.operators.joins import lookup_join, spread
 from bullion.schemas import BAR_HISTORY_COLUMNS
 
 PRICE_COLUMNS = ["Open", "High", "Low", "Close", "Volume", "Dividends"]
@@ -57,7 +57,7 @@ def merge_bar_history(bars: DataFrame, sources: Iterable[str] | None = None) ->
 def latest_per_day(rows: DataFrame, key: str = "source_id") -> DataFrame:
     """The rows of the latest fetch (greatest ingested_at) for each ``key`` and day."""
     latest = F.max("ingested_at").over(Window.partitionBy(key, "day"))
-    return rows.withColumn("_latest", latest).where(F.col("ingested_at") == F.col("_latest")).drop("_latest")
+    return spread(rows, key, "day").withColumn("_latest", latest).where(F.col("ingested_at") == F.col("_latest")).drop("_latest")
 
 
 def bars_as_strings(bars: DataFrame) -> DataFrame:
