@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bullion.operators.joins import spread
+
 
 def revisions(df: DataFrame, keys: Sequence[str], value_col: str, fetch_col: str = "ingested_at",
               value_name: str = "close") -> DataFrame:
@@ -14,8 +16,12 @@ def revisions(df: DataFrame, keys: Sequence[str], value_col: str, fetch_col: str
 
     Reports how many fetches carried it, how many distinct values it had, the
     earliest fetch with its smallest value and the latest fetch with its
-    greatest value. Rows must already exclude NULL and NaN values.
+    greatest value. Rows must already exclude NULL and NaN values. Keys whose value never
+    changed are dropped before anything is counted.
     """
+    of_key = Window.partitionBy(*keys)
+    df = spread(df, *keys).withColumns({"_least": F.min(value_col).over(of_key), "_most": F.max(value_col).over(of_key)})
+    df = df.where("_least < _most").drop("_least", "_most")
     first = F.min(F.struct(F.col(fetch_col).alias("f"), F.col(value_col).alias("v")))
     last = F.max(F.struct(F.col(fetch_col).alias("f"), F.col(value_col).alias("v")))
     plural = f"{value_name}s" if not value_name.endswith("s") else value_name

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from bullion.plans.instruments import bar_revisions
 from bullion.schemas import PRICE_BARS
 from bullion.sources.bars import merge_bar_history
 
@@ -23,3 +24,9 @@ def test_merged_history_is_dealt_to_all_partitions(spark):
     merged = merge_bar_history(feed(spark))
     assert merged.count() == 600
     assert merged.rdd.getNumPartitions() == partitions(spark)
+
+
+def test_revisions_are_sought_in_all_partitions(spark):
+    found = bar_revisions(feed(spark))
+    assert found.where("first_close = last_close - 1 and fetches = 2").count() == 600
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
