@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bullion.functions.dates import year_of
 from bullion.functions.numeric import nan_to_null
+from bullion.operators.joins import spread
 from bullion.plans import staging as stg
 from bullion.plans.instruments import monthly_bars_by_source
 from bullion.plans.marts import monthly_rate
@@ -78,7 +79,7 @@ def close_days(bars: DataFrame) -> DataFrame:
         F.max(nan_to_null("Close")).alias("close"), F.coalesce(F.max(nan_to_null("Dividends")), F.lit(0.0)).alias("paid")
     )
     by_day = Window.partitionBy("source_id").orderBy("day")
-    days = days.withColumn("so_far", F.sum("paid").over(by_day)).where("close is not null")
+    days = spread(days, "source_id").withColumn("so_far", F.sum("paid").over(by_day)).where("close is not null")
     paid = F.col("so_far") - F.lag("so_far", 1, 0.0).over(by_day)
     return days.select("source_id", "day", "close", paid.alias("dividend"), year_of("day").alias("year"))
 

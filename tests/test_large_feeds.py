@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from bullion.plans.instruments import bar_revisions
+from bullion.plans.returns import close_days
 from bullion.schemas import PRICE_BARS
 from bullion.sources.bars import merge_bar_history
 
@@ -30,3 +31,9 @@ def test_revisions_are_sought_in_all_partitions(spark):
     found = bar_revisions(feed(spark))
     assert found.where("first_close = last_close - 1 and fetches = 2").count() == 600
     assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_close_days_are_dealt_to_all_partitions(spark):
+    days = close_days(merge_bar_history(feed(spark)))
+    assert days.count() == 600
+    assert days.rdd.getNumPartitions() == partitions(spark)
