@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from bullion.functions.dates import bar_day
 from bullion.functions.numeric import nan_to_null
 from bullion.operators.joins import attach_stats
+from bullion.session import remove_own_folder
 from bullion.sources.bars import merge_bar_history
-from bullion.sources.history import BarHistoryStore
+from bullion.sources.history import FETCH, BarHistoryStore
 
 
 def judged_bars(bars: DataFrame) -> DataFrame:
@@ -73,8 +74,8 @@ def fetch_plan(manifest: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def confirmed_bars(bars: DataFrame, log: DataFrame) -> DataFrame:
-    """The rows of ``bars`` whose fetch the audit log confirms.
+def confirmed_fetches(bars: DataFrame, log: DataFrame) -> DataFrame:
+    """source_id and ingested_at of every fetch in ``bars`` that the audit log confirms.
 
     The first success logged after a fetch and before the source's next one has to count as many rows
     as the fetch brought. Each log row finds its fetch as the newest one before it, in one pass over the
@@ -90,14 +91,22 @@ def confirmed_bars(bars: DataFrame, log: DataFrame) -> DataFrame:
     differs = F.coalesce(F.col("row_count") != F.col("fetch.n"), F.lit(True))
     first = events.where("logged = 1 and fetch is not null").groupBy("source_id", F.col("fetch.at").alias("ingested_at"))
     confirmed = first.agg(F.min(F.struct("at", differs.alias("differs"))).alias("first")).where("not first.differs")
-    return bars.join(confirmed.select("source_id", "ingested_at"), ["source_id", "ingested_at"], "left_semi").select(bars.columns)
+    return confirmed.select(*FETCH)
+
+
+def confirmed_bars(bars: DataFrame, log: DataFrame) -> DataFrame:
+    """The rows of ``bars`` whose fetch the audit log confirms."""
+    return bars.join(confirmed_fetches(bars, log), FETCH, "left_semi").select(bars.columns)
 
 
 def roll_back_fetches(store: BarHistoryStore, bars: DataFrame, log: DataFrame) -> DataFrame:
     """Take fetches that the log doesn't confirm out of the stored history; returns what is stored then.
 
     Days that such a fetch had replaced get the rows of the newest confirmed fetch back. Updates that
-    also follow ``confirmed_bars`` don't apply the withdrawn fetches again.
+    also follow ``confirmed_bars`` don't apply the withdrawn fetches again. The confirmed fetches are
+    written once: read back, their size is known, and Spark needn't shuffle the feed to match them.
     """
-    store.follow(confirmed_bars(bars, log))
+    confirmed, path = store.staged(confirmed_fetches(bars, log))
+    store.follow(bars.join(confirmed, FETCH, "left_semi").select(bars.columns))
+    remove_own_folder(store.spark, path)
     return store.read()

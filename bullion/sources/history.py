@@ -148,7 +148,7 @@ class BarHistoryStore:
         entry = fetches.select(*FETCH, "rows", "checksum", F.lit(run).alias("applied_by"), F.lit(time.time_ns()).alias("applied_at"))
         entry.write.mode("append").parquet(f"{self.path}/applied")
 
-    def _staged(self, rows: DataFrame) -> tuple[DataFrame, str]:
+    def staged(self, rows: DataFrame) -> tuple[DataFrame, str]:
         """``rows`` written once and read back, and the folder to remove afterwards."""
         path = f"{self.path}/staging/{uuid.uuid4().hex}"
         rows.write.parquet(path)
@@ -162,7 +162,7 @@ class BarHistoryStore:
         """
         run = run or uuid.uuid4().hex
         known = [*FETCH, "rows", "checksum"]
-        pending, path = self._staged(self._fetches(bars).join(self.applied().select(*known), known, "left_anti"))
+        pending, path = self.staged(self._fetches(bars).join(self.applied().select(*known), known, "left_anti"))
         count = pending.count()
         if count:
             rows = bars.join(pending.select(*FETCH), FETCH, "left_semi")
@@ -178,7 +178,7 @@ class BarHistoryStore:
         it belongs to are merged anew from the feed. All other sources only receive what is new.
         """
         run = uuid.uuid4().hex
-        lost, path = self._staged(self.applied().join(self._fetches(bars).select(*FETCH), FETCH, "left_anti"))
+        lost, path = self.staged(self.applied().join(self._fetches(bars).select(*FETCH), FETCH, "left_anti"))
         if not lost.isEmpty():
             sources = lost.select("source_id").distinct()
             rows = self._rows(bars.join(sources, "source_id", "left_semi"), f"run-{run}:0")

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from bullion.plans.instruments import bar_revisions
 from bullion.plans.returns import close_days
+from bullion.plans.repairs import roll_back_fetches
 from bullion.schemas import PRICE_BARS
 from bullion.sources.bars import merge_bar_history
+from bullion.sources.history import BarHistoryStore
 
 
 def feed(spark):
@@ -37,3 +39,20 @@ def test_close_days_are_dealt_to_all_partitions(spark):
     days = close_days(merge_bar_history(feed(spark)))
     assert days.count() == 600
     assert days.rdd.getNumPartitions() == partitions(spark)
+
+
+class Followed(BarHistoryStore):
+    """Keeps the plan by which it is told to follow a feed."""
+
+    def follow(self, bars):
+        self.plan = bars._jdf.queryExecution().executedPlan().toString()
+        super().follow(bars)
+
+
+def test_fetches_are_confirmed_once_before_the_history_follows(spark, scratch):
+    bars = feed(spark)
+    logged = bars.where("ingested_at < '2026-02-02'").groupBy("source_id", F.col("ingested_at").alias("last_updated"))
+    log = logged.agg(F.count("*").alias("row_count")).withColumn("status", F.lit("SUCCESS"))
+    store = Followed(spark, f"{scratch}/store")
+    assert roll_back_fetches(store, bars, log).where("Close = day(day)").count() == 600
+    assert "Window" not in store.plan
