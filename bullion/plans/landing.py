@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bullion.functions.dates import bar_day
 from bullion.operators.joins import lookup_join
 from bullion.plans.audit import append_to_log
 from bullion.schemas import BAR_HISTORY, BAR_HISTORY_COLUMNS
+from bullion.session import written_once
 from bullion.sources.bars import latest_per_day, merge_bar_history
 from bullion.sources.fetch import Fetcher, fetch_sources, fetch_status, fetched_feed
 from bullion.sources.series import ingest_macro_series
@@ -67,23 +69,30 @@ def land_one(bars: DataFrame, series: DataFrame, manifest: DataFrame, table: str
 
 
 def _newer(replies: DataFrame, store: LandingStore) -> DataFrame:
-    """The replies (with ``target_table``) fetched after what their table already holds."""
+    """The replies (with ``target_table``) fetched after what their table already holds, which was fetched at ``held_at``."""
     held = store.current().select("target_table", F.col("fetched_at").alias("held_at"))
-    rows = lookup_join(replies, held, "target_table", "left")
-    return rows.where(F.col("held_at").isNull() | (F.col("ingested_at") > F.col("held_at"))).drop("held_at")
+    return _after_held(lookup_join(replies, held, "target_table", "left"))
+
+
+def _after_held(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("held_at").isNull() | (F.col("ingested_at") > F.col("held_at")))
 
 
 def land_replies(bars: DataFrame, series: DataFrame, manifest: DataFrame, store: LandingStore) -> None:
     """Land fetched rows: bars are merged into their table's snapshot, a series replaces its own.
 
     Only tables with a reply newer than their snapshot are rewritten, so landing a
-    reply again changes nothing.
+    reply again changes nothing. Which ones those are is settled first, from one row for each
+    source. The bars are then shuffled once to merge them, with each other and with the snapshot.
     """
-    targets = manifest.select("source_id", "target_table")
-    new = _newer(lookup_join(merge_bar_history(bars), targets, "source_id", "inner"), store)
-    held = store.stacked(new.select("target_table").distinct(), BAR_HISTORY)
-    store.write(latest_per_day(held.unionByName(new), "target_table").select(*BAR_HISTORY_COLUMNS, "target_table"))
-    store.write(_newer(series_snapshots(series, manifest), store))
+    newest = bars.groupBy("source_id").agg(F.max("ingested_at").alias("ingested_at")).where(F.col("ingested_at").isNotNull())
+    listed = newest.join(manifest.select("source_id", "target_table"), "source_id")
+    renewed = written_once(_newer(listed, store).drop("ingested_at"), "renewed")
+    new = _after_held(lookup_join(bars.withColumn("day", bar_day("Date")), renewed, "source_id", "inner"))
+    columns = [*BAR_HISTORY_COLUMNS, "target_table"]
+    held = store.stacked(renewed.select("target_table").distinct(), BAR_HISTORY)
+    store.write(latest_per_day(held.select(columns).unionByName(new.select(columns)), "target_table"))
+    store.write(_newer(series_snapshots(series, manifest), store).drop("held_at"))
 
 
 def fetch_and_land(manifest: DataFrame, fetcher: Fetcher, store: LandingStore, log_path: str, out_path: str,

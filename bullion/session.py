@@ -40,6 +40,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/bullion/{job}/{uuid.uuid4().hex}"
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back.
+
+    For short lists that large tables are matched with: read back, a list's size is known, and
+    while it is small Spark sends it to every task instead of shuffling the large table.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was ever written there.
 

@@ -73,7 +73,7 @@ def _outputs(rows: pa.Table, **constants) -> pa.Table:
     columns = []
     for field in OUTPUT:
         if field.name in constants:
-            columns.append(pa.array([constants[field.name]] * len(rows), field.type))
+            columns.append(pa.repeat(pa.scalar(constants[field.name], field.type), len(rows)))
         elif field.name in rows.column_names:
             columns.append(rows[field.name].cast(field.type))
         else:

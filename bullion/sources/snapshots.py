@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bullion.session import read_if_written, shared_dir
+from bullion.session import read_if_written, shared_dir, written_once
 
 
 class MissingTable(LookupError):
@@ -192,11 +192,12 @@ class LandingStore:
 
         They are read by version folder, of which there is one for each run that left a
         current snapshot, so thousands of tables cost no more than ten. Names never landed are skipped.
+        Which snapshots are current is settled once, so their rows needn't be shuffled to pick them.
         """
         newest = self.current().join(tables.select("target_table"), "target_table", "left_semi")
         # Stores of earlier releases have a folder for each table below the version folder; Spark reads the two kinds apart.
         split = F.col("folder").contains("/target_table=").alias("split")
-        newest = newest.select("target_table", F.col("version").alias("v"), split)
+        newest = written_once(newest.select("target_table", F.col("version").alias("v"), split), "current")
         parts = T.StructType([*schema.fields, *(T.StructField(c, T.StringType()) for c in ("v", "target_table"))])
         versions = newest.select("v", "split").distinct().collect()
         rows = self.spark.createDataFrame([], parts)

@@ -5,11 +5,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from bullion.plans.instruments import bar_revisions
+from bullion.plans.landing import land_replies
 from bullion.plans.returns import close_days
 from bullion.plans.repairs import roll_back_fetches
-from bullion.schemas import PRICE_BARS
+from bullion.schemas import BAR_HISTORY, MACRO_OBSERVATIONS, PRICE_BARS
 from bullion.sources.bars import merge_bar_history
 from bullion.sources.history import BarHistoryStore
+from bullion.sources.snapshots import LandingStore
 
 
 def feed(spark):
@@ -56,3 +58,25 @@ def test_fetches_are_confirmed_once_before_the_history_follows(spark, scratch):
     store = Followed(spark, f"{scratch}/store")
     assert roll_back_fetches(store, bars, log).where("Close = day(day)").count() == 600
     assert "Window" not in store.plan
+
+
+class Planned(LandingStore):
+    """Keeps the plan of every write."""
+
+    plans = ()
+
+    def write(self, df):
+        self.plans = (*self.plans, df._jdf.queryExecution().executedPlan().toString())
+        return super().write(df)
+
+
+def test_replies_and_snapshots_are_merged_in_one_shuffle(spark, scratch):
+    bars, series = feed(spark), spark.createDataFrame([], MACRO_OBSERVATIONS)
+    manifest = bars.select("source_id", F.lower("source_id").alias("target_table"), F.lit("bars").alias("kind")).distinct()
+    store = Planned(spark, f"{scratch}/store")
+    land_replies(bars.where("ingested_at < '2026-02-02'"), series, manifest, store)
+    land_replies(bars.where("ingested_at > '2026-02-01' and Date > '2026-01-10'"), series, manifest, store)
+    landed = store.stacked(manifest, BAR_HISTORY)
+    assert landed.count() == landed.where("Close = day(day) + if(day(day) > 10, 1, 0)").count() == 600
+    merged = store.plans[2]
+    assert merged.count("REPARTITION_BY_NUM") == 1 and "SortMergeJoin" not in merged
